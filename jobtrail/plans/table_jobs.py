@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtrail.operators import history, metrics, rankings
+from jobtrail.operators import careers, history, metrics, quality, rankings, salaries
 from jobtrail.sources import lines as line_parsing
 from jobtrail.sources.tables import read_lines, read_profiles
 
@@ -117,3 +117,133 @@ def profile_record_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_lines_repeated_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids delivered on several lines."""
     return line_parsing.profile_lines_repeated_ids(read_lines(spark, base_dir))
+
+
+def career_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title-to-title moves between consecutive jobs."""
+    return careers.career_transitions(read_profiles(spark, base_dir))
+
+
+def location_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Town-to-town moves between consecutive jobs."""
+    return careers.location_moves(read_profiles(spark, base_dir))
+
+
+def raise_on_job_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean pay change between consecutive titles."""
+    return careers.raise_on_job_change(read_profiles(spark, base_dir))
+
+
+def employment_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Breaks of more than ninety days between jobs."""
+    return careers.employment_gaps(read_profiles(spark, base_dir))
+
+
+def overlapping_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of jobs held at the same time, per person."""
+    return careers.overlapping_jobs(read_profiles(spark, base_dir))
+
+
+def job_tenure_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length of ended jobs per title."""
+    return careers.job_tenure_by_title(read_profiles(spark, base_dir))
+
+
+def employment_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People employed at each month end, 2014 to 2019."""
+    return careers.employment_by_month(read_profiles(spark, base_dir))
+
+
+def start_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs begun each year and still held."""
+    return careers.start_cohort_retention(read_profiles(spark, base_dir))
+
+
+def starts_cube_location_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Starts by location and year with all subtotals."""
+    return careers.starts_cube_location_year(read_profiles(spark, base_dir))
+
+
+def title_starts_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Starts and starters per title and year."""
+    return careers.title_starts_by_year(read_profiles(spark, base_dir))
+
+
+def profile_career_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One career summary row per person."""
+    return careers.profile_career_summary(read_profiles(spark, base_dir))
+
+
+def concurrent_current_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People holding several current jobs."""
+    return careers.concurrent_current_jobs(read_profiles(spark, base_dir))
+
+
+def current_headcount_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People and current jobs per location."""
+    return careers.current_headcount_by_location(read_profiles(spark, base_dir))
+
+
+def salary_by_title_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pay statistics per title and location."""
+    return salaries.salary_by_title_location(read_profiles(spark, base_dir))
+
+
+def salary_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs per band of ten thousand."""
+    return salaries.salary_histogram(read_profiles(spark, base_dir))
+
+
+def salary_percentiles_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median and 90th percentile per title."""
+    return salaries.salary_percentiles_by_title(read_profiles(spark, base_dir))
+
+
+def salary_outliers_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Implausible salaries for their title."""
+    return salaries.salary_outliers_by_title(read_profiles(spark, base_dir))
+
+
+def salary_rank_within_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percent rank of each job's pay within its title."""
+    return salaries.salary_rank_within_title(read_profiles(spark, base_dir))
+
+
+def salary_rollup_location_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and mean pay with location subtotals and a total."""
+    return salaries.salary_rollup_location_title(read_profiles(spark, base_dir))
+
+
+def title_salary_trend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean pay per title and year beside the year before."""
+    return salaries.title_salary_trend_by_year(read_profiles(spark, base_dir))
+
+
+def moving_avg_salary_by_start_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly mean pay with a trailing three-month mean."""
+    return salaries.moving_avg_salary_by_start_month(read_profiles(spark, base_dir))
+
+
+def validate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of failures per data-quality rule."""
+    return quality.validate_profiles(read_profiles(spark, base_dir))
+
+
+def profiles_without_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People with no job and why."""
+    return quality.profiles_without_jobs(read_profiles(spark, base_dir))
+
+
+def namesake_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names shared by several people."""
+    return quality.namesake_groups(read_profiles(spark, base_dir))
+
+
+def duplicate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People recorded twice with identical content."""
+    return quality.duplicate_profiles(read_profiles(spark, base_dir))
+
+
+def normalized_title_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job counts per folded title."""
+    return quality.normalized_title_counts(read_profiles(spark, base_dir))
