@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtrail.operators import careers, history, metrics, quality, rankings, salaries
+from jobtrail.schema import PROFILE_SCHEMA
+from jobtrail.operators import careers, changes, history, metrics, quality, rankings, salaries
+from jobtrail.plans import exports, ingest
 from jobtrail.sources import lines as line_parsing
-from jobtrail.sources.tables import read_lines, read_profiles
+from jobtrail.sources.tables import read_changes, read_lines, read_profiles
+from jobtrail.workspace import scratch_path
 
 
 def flatten_job_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -247,3 +250,98 @@ def duplicate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def normalized_title_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Job counts per folded title."""
     return quality.normalized_title_counts(read_profiles(spark, base_dir))
+
+
+def dedupe_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change feed without re-delivered copies."""
+    return changes.dedupe_profile_changes(read_changes(spark, base_dir))
+
+
+def late_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes delivered late or out of order."""
+    return changes.late_profile_changes(read_changes(spark, base_dir))
+
+
+def changes_per_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change activity per person."""
+    return changes.changes_per_profile(read_changes(spark, base_dir))
+
+
+def changes_by_source_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily changes per channel and operation."""
+    return changes.changes_by_source_day(read_changes(spark, base_dir))
+
+
+def approx_people_changed_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated people changed per day."""
+    return changes.approx_people_changed_per_day(read_changes(spark, base_dir))
+
+
+def profile_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People the feed added, removed or altered."""
+    return changes.profile_snapshot_diff(read_profiles(spark, base_dir), read_changes(spark, base_dir))
+
+
+def export_best_paid_jobs_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the best-paid jobs as gzip Parquet by year, replacing the output; read back."""
+    path = scratch_path(spark, "best_paid_by_year")
+    exports.export_best_paid_jobs_by_year(read_profiles(spark, base_dir), path)
+    return exports.read_best_paid_export(spark, path)
+
+
+def write_jobs_by_start_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the flat jobs partitioned by start year; read back."""
+    path = scratch_path(spark, "jobs_by_start_year")
+    exports.write_jobs_by_start_year(read_profiles(spark, base_dir), path)
+    return exports.read_jobs_by_start_year(spark, path)
+
+
+def quarantine_bad_profile_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the bad delivered lines to their own table; read back."""
+    path = scratch_path(spark, "quarantine")
+    ingest.write_quarantine(read_lines(spark, base_dir), path)
+    return spark.read.schema(ingest.QUARANTINE_SCHEMA).parquet(path)
+
+
+def ingest_profile_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the delivered lines into a profiles table (one record per id); read back."""
+    root = scratch_path(spark, "ingest")
+    ingest.ingest_profile_lines(read_lines(spark, base_dir), f"{root}/profiles", f"{root}/quarantine")
+    return spark.read.schema(PROFILE_SCHEMA).parquet(f"{root}/profiles")
+
+
+def append_ingested_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored profiles with the delivered people added or replaced; read back."""
+    path = scratch_path(spark, "profiles_appended")
+    ingest.append_ingested_profiles(
+        read_profiles(spark, base_dir), read_lines(spark, base_dir), path
+    )
+    return spark.read.schema(PROFILE_SCHEMA).parquet(path)
+
+
+def incremental_ingest_new_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the incremental load twice over the delivered lines (the second run finds
+    nothing new) and return the loaded records."""
+    state = scratch_path(spark, "incremental")
+    lines = read_lines(spark, base_dir)
+    ingest.incremental_ingest_new_files(spark, lines, state)
+    ingest.incremental_ingest_new_files(spark, lines, state)
+    return ingest.read_ingested_records(spark, state)
+
+
+def apply_profile_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the change feed into the snapshot and write the new table; read back."""
+    path = scratch_path(spark, "profiles_merged")
+    changes.apply_profile_changes(
+        read_profiles(spark, base_dir), read_changes(spark, base_dir)
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.schema(PROFILE_SCHEMA).parquet(path)
+
+
+def profile_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the type-2 history of every changed person; read back."""
+    path = scratch_path(spark, "profile_versions")
+    changes.profile_version_history(read_changes(spark, base_dir)).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
