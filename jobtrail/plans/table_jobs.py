@@ -10,8 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.schema import PROFILE_SCHEMA
-from jobtrail.operators import careers, changes, history, metrics, quality, rankings, salaries
-from jobtrail.plans import exports, ingest
+from jobtrail.operators import (
+    approx,
+    careers,
+    changes,
+    graphs,
+    history,
+    metrics,
+    models,
+    quality,
+    rankings,
+    salaries,
+)
+from jobtrail.plans import exports, ingest, report
 from jobtrail.sources import lines as line_parsing
 from jobtrail.sources.tables import read_changes, read_lines, read_profiles
 from jobtrail.workspace import scratch_path
@@ -345,3 +356,69 @@ def profile_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
         "overwrite"
     ).parquet(path)
     return spark.read.parquet(path)
+
+
+def approx_people_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated people per title."""
+    return approx.approx_people_per_title(read_profiles(spark, base_dir))
+
+
+def approx_salary_quantiles_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile pay per title."""
+    return approx.approx_salary_quantiles_by_title(read_profiles(spark, base_dir))
+
+
+def approx_top_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most frequent titles."""
+    return approx.approx_top_titles(read_profiles(spark, base_dir))
+
+
+def sample_jobs_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About one percent of the jobs of every location."""
+    return approx.sample_jobs_by_location(read_profiles(spark, base_dir))
+
+
+def title_transition_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title families linked by career moves."""
+    return graphs.title_transition_components(read_profiles(spark, base_dir))
+
+
+def title_transition_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of titles over career moves."""
+    return graphs.title_transition_pagerank(read_profiles(spark, base_dir))
+
+
+def coworker_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of people who worked together."""
+    return graphs.coworker_components(read_profiles(spark, base_dir))
+
+
+def salary_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out pay predictions."""
+    return models.salary_model(read_profiles(spark, base_dir))
+
+
+def job_end_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out chances that jobs end within two years."""
+    return models.job_end_model(read_profiles(spark, base_dir))
+
+
+def title_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title families by pay, tenure and spread."""
+    return models.title_clusters(read_profiles(spark, base_dir))
+
+
+def similar_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of similar careers for review."""
+    return models.similar_profiles(read_profiles(spark, base_dir))
+
+
+def infer_profile_lines_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The layout inferred from the delivered lines."""
+    return line_parsing.infer_profile_lines_schema(read_lines(spark, base_dir))
+
+
+def metrics_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ten standard metrics and the year export from one read of the profiles."""
+    path = scratch_path(spark, "report_export")
+    return report.run_metrics_report(read_profiles(spark, base_dir), path)

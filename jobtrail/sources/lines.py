@@ -187,3 +187,16 @@ def profile_lines_repeated_ids(lines: DataFrame) -> DataFrame:
         .agg(F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("versions"))
         .where(F.col("lines") >= 2)
     )
+
+
+def infer_profile_lines_schema(lines: DataFrame) -> DataFrame:
+    """Infer the layout of the delivered JSON objects instead of declaring it: one row
+    ``schema`` (the merged layout of every object line, as DDL-like text), ``lines``
+    (object lines seen). The merge is an aggregate of per-line layouts, combined
+    map-side, so no line leaves its task."""
+    text = F.regexp_replace(F.col("value"), "^" + BOM, "")
+    v = F.try_parse_json(text)
+    objects = lines.select(v.alias("v")).where(_is_object(F.col("v")))
+    return objects.agg(
+        F.schema_of_variant_agg("v").alias("schema"), F.count(F.lit(1)).alias("lines")
+    )
