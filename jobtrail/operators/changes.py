@@ -239,3 +239,40 @@ def approx_people_changed_per_day(changes: DataFrame, rsd: float = 0.01) -> Data
     return changes.groupBy(F.to_date("changed_at").alias("day")).agg(
         F.approx_count_distinct("id", rsd).alias("people")
     )
+
+
+EMPLOYED_AFTER_CHANGES_SQL = (
+    _LAST_CHANGE_SQL
+    + """SELECT count(*) AS employed_count FROM merged
+WHERE len(list_filter(profile.jobHistory, lambda j: j IS NOT NULL AND j.toDate IS NULL)) > 0"""
+)
+
+BEST_PAID_AFTER_CHANGES_SQL = (
+    _LAST_CHANGE_SQL
+    + """, jobs AS (SELECT id, profile.firstName AS firstName, profile.lastName AS lastName,
+    unnest(profile.jobHistory) AS j FROM merged),
+d AS (SELECT *, CASE WHEN regexp_full_match(j.toDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(j.toDate, '%Y-%m-%d')::DATE END AS e,
+       CASE WHEN regexp_full_match(j.fromDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(j.fromDate, '%Y-%m-%d')::DATE END AS s,
+       max(j.salary) OVER (PARTITION BY id) AS top FROM jobs)
+SELECT firstName, lastName, j.salary AS salary, year(coalesce(e, s))::INTEGER AS year
+FROM d WHERE top IS NULL OR j.salary = top"""
+)
+
+CHANGE_COUNTS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', changed_at AT TIME ZONE 'UTC') AS window_start,
+  date_trunc('hour', changed_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
+  op, count(DISTINCT change_id) AS changes
+FROM profile_changes GROUP BY 1, 2, 3
+"""
+
+CHANGE_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (change_id) change_id, id, changed_at FROM profile_changes),
+g AS (SELECT *, CASE WHEN lag(changed_at) OVER w IS NULL
+                      OR changed_at - lag(changed_at) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM d WINDOW w AS (PARTITION BY id ORDER BY changed_at, change_id)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY changed_at, change_id) AS sid FROM g)
+SELECT id, min(changed_at) AS session_start, max(changed_at) + INTERVAL 30 MINUTE AS session_end,
+  count(*) AS changes FROM s GROUP BY id, sid
+"""

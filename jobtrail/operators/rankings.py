@@ -238,18 +238,16 @@ def job_year(job: Column) -> Column:
     return F.year(F.coalesce(end_date(job), start_date(job))).cast("int")
 
 
-def best_paid_job_per_profile(profiles: DataFrame) -> DataFrame:
-    """Each person's best-paid job or jobs with the year it ended, or began if still
-    held: ``firstName, lastName, salary, year``. Identical rows stay.
-
-    The maximum is taken within each profile row and the winners are exploded, so the
-    whole operator is one narrow stage after the scan.
-    """
+def best_paid_rows(profiles: DataFrame) -> DataFrame:
+    """Each person's best-paid job or jobs, keeping the id: ``id, firstName, lastName,
+    salary, year``. Used where rows must later be replaced per person."""
     return profiles.select(
+        "id",
         F.col("profile.firstName").alias("firstName"),
         F.col("profile.lastName").alias("lastName"),
         F.explode(best_paid_jobs(F.col("profile.jobHistory"))).alias("job"),
     ).select(
+        "id",
         "firstName",
         "lastName",
         F.col("job.salary").alias("salary"),
@@ -257,6 +255,16 @@ def best_paid_job_per_profile(profiles: DataFrame) -> DataFrame:
     )
 
 
+def best_paid_job_per_profile(profiles: DataFrame) -> DataFrame:
+    """Each person's best-paid job or jobs with the year it ended, or began if still
+    held: ``firstName, lastName, salary, year``. Identical rows stay.
+
+    The maximum is taken within each profile row and the winners are exploded, so the
+    whole operator is one narrow stage after the scan.
+    """
+    return best_paid_rows(profiles).drop("id")
+
+
 BEST_PAID_JOB_PER_PROFILE_SQL = (
     JOBS_CTE_SQL
     + """, m AS (SELECT *, max(salary) OVER (PARTITION BY id) AS top FROM djobs)
