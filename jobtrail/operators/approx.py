@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from jobtrail.operators.history import flatten_job_history
 
 
-def approx_people_per_title(profiles: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int = 14) -> F.Column:
+    """Estimated number of distinct values of ``col``: a DataSketches HLL sketch with
+    2^``lg_k`` buckets (relative standard error about 0.8% at 14). Small groups stay in
+    the sketch's exact list mode, and sketches merge map-side."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_people_per_title(profiles: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct people who ever held each exact title (null a title):
-    ``title, people``. HyperLogLog++ with relative standard deviation ``rsd``."""
+    ``title, people``."""
     return (
         flatten_job_history(profiles)
         .groupBy("title")
-        .agg(F.approx_count_distinct("id", rsd).alias("people"))
+        .agg(distinct_estimate("id", lg_k).alias("people"))
     )
 
 

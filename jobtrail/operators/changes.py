@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtrail.operators.approx import distinct_estimate
 from jobtrail.schema import CHANGE_SCHEMA
 
 ORDER_KEY = ["changed_at", "change_id"]
@@ -232,12 +233,11 @@ FROM profile_changes GROUP BY 1, 2, 3
 """
 
 
-def approx_people_changed_per_day(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct people changed per UTC day: ``day, people``. A HyperLogLog++
-    sketch per day with relative standard deviation ``rsd``; sketches merge map-side,
-    so the day of a mass import costs one sketch, not its rows."""
+def approx_people_changed_per_day(changes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct people changed per UTC day: ``day, people``. One mergeable HLL
+    sketch per day, so the day of a mass import costs a sketch, not its rows."""
     return changes.groupBy(F.to_date("changed_at").alias("day")).agg(
-        F.approx_count_distinct("id", rsd).alias("people")
+        distinct_estimate("id", lg_k).alias("people")
     )
 
 
