@@ -1,8 +1,8 @@
 """Graphs built from careers: title families, title PageRank, co-worker groups.
 
-Connected components use iterative minimum-label propagation over DataFrames; every
-few rounds the labels are checkpointed to the shared checkpoint folder, which keeps
-plans short and lets a job survive lost executors without recomputing from scratch.
+Connected components use large-star / small-star rounds over DataFrames; every round's
+edges are checkpointed to the shared checkpoint folder, which keeps plans short and
+lets a job survive lost executors without recomputing from scratch.
 """
 
 from __future__ import annotations
@@ -17,45 +17,72 @@ from jobtrail.workspace import cut_lineage
 HIST = "profile.jobHistory"
 
 
-def connected_components(
-    edges: DataFrame, labels: DataFrame, checkpoint_every: int = 3, max_rounds: int = 1000
-) -> DataFrame:
-    """Smallest label in each node's connected component.
-
-    ``edges`` has ``src, dst`` (undirected); ``labels`` has ``node, label`` for every
-    node, where a null label never wins (a node that only connects others). Returns
-    ``node, component``. Each round pushes every node's label to its neighbours and
-    keeps the minimum; the loop stops when a round changes nothing. Neighbour labels
-    are combined map-side, and adaptive execution splits a hub's edge partition in
-    the join.
-    """
-    both = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .where(F.col("a") != F.col("b"))
+def _canonical(edges: DataFrame) -> DataFrame:
+    """Undirected edges as distinct ``hi, lo`` pairs (hi > lo), self-loops dropped."""
+    return (
+        edges.select(
+            F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+        )
+        .where(F.col("hi") != F.col("lo"))
         .distinct()
     )
-    both = cut_lineage(both)
-    cur = cut_lineage(labels.select("node", "label"))
-    for round_no in range(1, max_rounds + 1):
-        pushed = both.join(cur.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label"
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest of itself and its
+    neighbours."""
+    adj = e.select(F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
+        e.select(F.col("lo").alias("a"), F.col("hi").alias("b"))
+    )
+    low = adj.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return (
+        adj.where(F.col("b") > F.col("a"))
+        .join(low, "a")
+        .select(F.col("b").alias("hi"), F.col("m").alias("lo"))
+        .distinct()
+    )
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Each node links itself and its smaller neighbours to the smallest of them."""
+    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    joined = e.join(low, "hi")
+    to_min = joined.select(F.col("lo").alias("hi"), F.col("m").alias("lo")).where(
+        F.col("hi") != F.col("lo")
+    )
+    self_link = low.select(F.col("hi"), F.col("m").alias("lo"))
+    return to_min.unionByName(self_link).distinct()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Connected components of an undirected graph: ``node, component`` where the
+    component is the smallest node name in it (compared as text).
+
+    ``edges`` has ``src, dst``; ``nodes`` has ``node`` and lists every node, so that
+    nodes without edges form their own component. Uses the alternating large-star /
+    small-star rounds of Kiveris et al. (2014), which turn every component into a star
+    around its smallest node in O(log^2 n) rounds, each a few joins and aggregations.
+    The edge set is checkpointed every round and the loop ends when a round leaves it
+    unchanged. A hub's edges are combined map-side and split by adaptive skew handling
+    in the joins.
+    """
+    e = cut_lineage(_canonical(edges))
+    for _ in range(max_rounds):
+        nxt = cut_lineage(_small_star(_large_star(e)))
+        changed = (
+            nxt.join(e, ["hi", "lo"], "left_anti").limit(1).count()
+            + e.join(nxt, ["hi", "lo"], "left_anti").limit(1).count()
         )
-        new = cur.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            new = cut_lineage(new)
-            changed = (
-                new.join(cur.withColumnRenamed("label", "_old"), "node")
-                .where(~F.col("label").eqNullSafe(F.col("_old")))
-                .limit(1)
-                .count()
-            )
-            cur = new
-            if changed == 0:
-                break
-        else:
-            cur = new
-    return cur.select("node", F.col("label").alias("component"))
+        e = nxt
+        if changed == 0:
+            break
+    star = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(star, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
 
 
 def _title_moves(profiles: DataFrame) -> DataFrame:
@@ -85,7 +112,7 @@ def title_transition_components(profiles: DataFrame) -> DataFrame:
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .distinct()
     )
-    comp = connected_components(edges, nodes.withColumn("label", F.col("node")))
+    comp = connected_components(edges, nodes)
     return comp.select(
         F.col("node").alias("title"),
         "component",
@@ -206,7 +233,7 @@ def coworker_components(profiles: DataFrame) -> DataFrame:
         F.min("lo").alias("_lo"), F.max("hi").alias("_hi")
     )
     merged = _sweep(local_spans, ["title", "location"], "_lo", "_hi", "_gc")
-    chain = F.concat_ws("\u0000", F.lit("c"), "title", "location", F.col("_gc").cast("string"))
+    chain = F.concat_ws("\u0000", F.lit("z"), "title", "location", F.col("_gc").cast("string"))
     chains = merged.select("title", "location", "_b", "_lc", chain.alias("chain"))
     members = (
         local.join(chains, ["title", "location", "_b", "_lc"])
@@ -215,18 +242,12 @@ def coworker_components(profiles: DataFrame) -> DataFrame:
     )
     shared = members.groupBy("chain").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
     links = members.join(shared.select("chain"), "chain", "left_semi")
-    edges = links.select(F.concat(F.lit("p"), "id").alias("src"), F.col("chain").alias("dst"))
-    labels = (
-        links.select(F.concat(F.lit("p"), "id").alias("node"), F.col("id").alias("label"))
-        .distinct()
-        .unionByName(
-            links.select(F.col("chain").alias("node"), F.lit(None).cast("string").alias("label")).distinct()
-        )
-    )
-    comp = connected_components(edges, labels)
-    people = comp.where(F.col("node").startswith("p")).select(
-        F.expr("substring(node, 2)").alias("id"), "component"
-    )
+    # Person nodes sort before chain nodes, so a component's smallest node is its
+    # smallest person id.
+    person = F.concat(F.lit("p"), "id")
+    edges = links.select(person.alias("src"), F.col("chain").alias("dst"))
+    comp = connected_components(edges, links.select(person.alias("node")))
+    people = comp.select(F.expr("substring(node, 2)").alias("id"), F.expr("substring(component, 2)").alias("component"))
     return people.select(
         "id", "component", F.count(F.lit(1)).over(Window.partitionBy("component")).alias("size")
     )

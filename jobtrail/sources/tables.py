@@ -17,19 +17,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the session has cores.
+
+    Per-person work on nested profiles is CPU-bound and narrow, so it runs with as
+    many tasks as the scan has splits. A large input already has many splits and is
+    returned as it is; a small file stored as one row group would otherwise run every
+    narrow stage in a single task, so it is dealt round-robin over the cores. Column
+    pruning and filter pushdown still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profiles snapshot: ``id, profile``."""
-    return read_table(spark, base_dir, "profiles")
+    return spread(read_table(spark, base_dir, "profiles"))
 
 
 def read_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change feed, with the declared column order."""
-    return read_table(spark, base_dir, "profile_changes").select(CHANGE_SCHEMA.fieldNames())
+    return spread(read_table(spark, base_dir, "profile_changes").select(CHANGE_SCHEMA.fieldNames()))
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered JSON Lines text, one row per line."""
-    return read_table(spark, base_dir, "profile_lines").select(LINE_SCHEMA.fieldNames())
+    return spread(read_table(spark, base_dir, "profile_lines").select(LINE_SCHEMA.fieldNames()))
 
 
 def read_profiles_json(

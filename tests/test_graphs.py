@@ -133,6 +133,7 @@ def test_coworker_components(spark, sf0001, people):
 def test_components_on_a_chain(spark):
     # A long path needs many rounds; labels must still reach the far end.
     edges = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)], "src string, dst string")
-    nodes = spark.createDataFrame([(f"n{i:03d}", f"n{i:03d}") for i in range(41)], "node string, label string")
+    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(42)], "node string")
     got = {r.node: r.component for r in graphs.connected_components(edges, nodes).collect()}
+    assert got.pop("n041") == "n041"
     assert set(got.values()) == {"n000"} and len(got) == 41
