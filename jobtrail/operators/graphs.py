@@ -222,8 +222,9 @@ def coworker_components(profiles: DataFrame) -> DataFrame:
     No pairs of people are formed. Jobs of one (title, town) that overlap in time form
     chains; a chain is found by an interval sweep, first within (title, town, start
     month) buckets, so a busy title and town is split over many tasks, and then over
-    the few merged spans of those buckets. Each chain links all the people in it, so
-    people and chains form a bipartite graph whose components are the groups.
+    the few merged spans of those buckets. Each chain links all the people in it,
+    expressed as a star from every member to the chain's smallest member; the groups
+    are the connected components of those stars.
     """
     spans = _spans_by_title_location(profiles).withColumn(
         "_b", F.year("lo") * 12 + F.month("lo")
@@ -233,21 +234,23 @@ def coworker_components(profiles: DataFrame) -> DataFrame:
         F.min("lo").alias("_lo"), F.max("hi").alias("_hi")
     )
     merged = _sweep(local_spans, ["title", "location"], "_lo", "_hi", "_gc")
-    chain = F.concat_ws("\u0000", F.lit("z"), "title", "location", F.col("_gc").cast("string"))
+    chain = F.concat_ws("\u0000", "title", "location", F.col("_gc").cast("string"))
     chains = merged.select("title", "location", "_b", "_lc", chain.alias("chain"))
     members = (
         local.join(chains, ["title", "location", "_b", "_lc"])
         .select("id", "chain")
         .distinct()
     )
-    shared = members.groupBy("chain").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
-    links = members.join(shared.select("chain"), "chain", "left_semi")
-    # Person nodes sort before chain nodes, so a component's smallest node is its
-    # smallest person id.
-    person = F.concat(F.lit("p"), "id")
-    edges = links.select(person.alias("src"), F.col("chain").alias("dst"))
-    comp = connected_components(edges, links.select(person.alias("node")))
-    people = comp.select(F.expr("substring(node, 2)").alias("id"), F.expr("substring(component, 2)").alias("component"))
+    # A chain links all its members; a star from each member to the chain's smallest
+    # member keeps exactly those links while dropping the chain nodes.
+    chains_of_two = members.groupBy("chain").agg(
+        F.min("id").alias("_lead"), F.count(F.lit(1)).alias("_n")
+    ).where(F.col("_n") >= 2)
+    links = members.join(chains_of_two, "chain").select("id", "_lead")
+    edges = links.select(F.col("id").alias("src"), F.col("_lead").alias("dst"))
+    people = connected_components(edges, links.select(F.col("id").alias("node"))).select(
+        F.col("node").alias("id"), "component"
+    )
     return people.select(
         "id", "component", F.count(F.lit(1)).over(Window.partitionBy("component")).alias("size")
     )

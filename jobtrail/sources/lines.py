@@ -32,7 +32,9 @@ def _field(v: Column, name: str) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return _kind(v).startswith("OBJECT")
+    """True for a JSON object. Casting to an empty struct succeeds only for objects and
+    reads none of their fields, unlike computing the value's full layout."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def _text(v: Column, name: str) -> Column:

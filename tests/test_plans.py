@@ -51,8 +51,11 @@ def test_partial_aggregation(profiles):
 
 
 def test_per_person_work_needs_no_shuffle(profiles):
+    # Only the round-robin spread of an under-split scan may appear; nothing is
+    # exchanged by key.
     for build in (rankings.best_paid_job_per_profile, careers.overlapping_jobs, careers.employment_gaps):
-        assert "Exchange" not in _plan(build(profiles))
+        plan = _plan(build(profiles))
+        assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 
 
 def test_column_pruning(profiles):
