@@ -229,7 +229,9 @@ def coworker_components(profiles: DataFrame) -> DataFrame:
     spans = _spans_by_title_location(profiles).withColumn(
         "_b", F.year("lo") * 12 + F.month("lo")
     )
-    local = _sweep(spans, ["title", "location", "_b"], "lo", "hi", "_lc")
+    # Used twice below (bucket spans and the join back), so materialised once.
+    local = cut_lineage(_sweep(spans, ["title", "location", "_b"], "lo", "hi", "_lc").select(
+        "id", "title", "location", "_b", "_lc", "lo", "hi"))
     local_spans = local.groupBy("title", "location", "_b", "_lc").agg(
         F.min("lo").alias("_lo"), F.max("hi").alias("_hi")
     )
