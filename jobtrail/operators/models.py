@@ -14,8 +14,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    HashingTF,
-    MinHashLSH,
     OneHotEncoder,
     StandardScaler,
     StringIndexer,
@@ -196,17 +194,41 @@ def title_clusters(profiles: DataFrame, k: int = 8, seed: int = 11) -> DataFrame
     return model.transform(data).select("title", "cluster", "jobs", *feats)
 
 
+def minhash_bands(titles: Column, bands: int, rows: int) -> Column:
+    """Band keys of a title set: ``bands * rows`` min-hashes (one seeded 64-bit hash per
+    position, minimised over the titles), grouped ``rows`` at a time and hashed into one
+    key per band. Two sets with Jaccard overlap s share at least one band key with
+    probability 1 - (1 - s^rows)^bands."""
+    mins = F.transform(
+        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
+        lambda i: F.array_min(F.transform(titles, lambda t: F.xxhash64(i, t))),
+    )
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.struct(
+            b.alias("band"), F.xxhash64(b, F.slice(mins, b * rows + 1, rows)).alias("key")
+        ),
+    )
+
+
 def similar_profiles(
-    profiles: DataFrame, min_jaccard: float = 0.6, min_titles: int = 2, tables: int = 8
+    profiles: DataFrame,
+    min_jaccard: float = 0.6,
+    min_titles: int = 2,
+    bands: int = 30,
+    rows: int = 4,
 ) -> DataFrame:
     """Pairs of distinct career title sets whose Jaccard overlap is at least
     ``min_jaccard``, for deduplication review: ``id_a, id_b`` (least id holding each
     set), ``jaccard``, ``people_a, people_b`` (people holding each set).
 
     People with exactly the same set are one set here (counted in ``people_*``), so no
-    pairs are formed within a group of identical careers. The remaining candidate
-    pairs come from MinHash locality-sensitive hashing over the distinct sets and are
-    checked with their exact Jaccard overlap.
+    pairs are formed within a group of identical careers. Candidate pairs are sets
+    sharing a banded MinHash key (``bands`` bands of ``rows`` hashes): a band matches
+    only when all its hashes agree, so sets that merely share a very common title
+    rarely meet, and every candidate is checked with its exact overlap. With the
+    defaults a pair at overlap 0.6 is found with probability 0.985, at 0.8 with
+    probability above 0.9999.
     """
     titles = F.array_sort(
         F.array_distinct(
@@ -219,18 +241,24 @@ def similar_profiles(
         .groupBy("titles")
         .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("people"))
     )
-    tf = HashingTF(inputCol="titles", outputCol="vec", numFeatures=1 << 20, binary=True)
-    # Materialised once: both sides of the self-join then read the same vectors.
-    vecs = cut_lineage(tf.transform(sets))
-    lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=tables, seed=5).fit(vecs)
-    pairs = lsh.approxSimilarityJoin(vecs, vecs, 1.0 - min_jaccard, distCol="dist")
-    pairs = pairs.where(F.col("datasetA.rep") < F.col("datasetB.rep"))
-    a, b = F.col("datasetA.titles"), F.col("datasetB.titles")
-    exact = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return pairs.select(
-        F.col("datasetA.rep").alias("id_a"),
-        F.col("datasetB.rep").alias("id_b"),
+    keyed = cut_lineage(
+        sets.select("rep", "people", "titles", F.explode(minhash_bands(F.col("titles"), bands, rows)).alias("b"))
+        .select("rep", "people", "titles", F.col("b.band").alias("band"), F.col("b.key").alias("key"))
+    )
+    a = keyed.select(*[F.col(c).alias(f"{c}_a") for c in ("rep", "people", "titles", "band", "key")])
+    b = keyed.select(*[F.col(c).alias(f"{c}_b") for c in ("rep", "people", "titles", "band", "key")])
+    cand = a.join(
+        b,
+        (F.col("band_a") == F.col("band_b"))
+        & (F.col("key_a") == F.col("key_b"))
+        & (F.col("rep_a") < F.col("rep_b")),
+    ).select("rep_a", "rep_b", "people_a", "people_b", "titles_a", "titles_b").dropDuplicates(["rep_a", "rep_b"])
+    ta, tb = F.col("titles_a"), F.col("titles_b")
+    exact = F.size(F.array_intersect(ta, tb)) / F.size(F.array_union(ta, tb))
+    return cand.select(
+        F.col("rep_a").alias("id_a"),
+        F.col("rep_b").alias("id_b"),
         exact.alias("jaccard"),
-        F.col("datasetA.people").alias("people_a"),
-        F.col("datasetB.people").alias("people_b"),
+        "people_a",
+        "people_b",
     ).where(F.col("jaccard") >= min_jaccard)

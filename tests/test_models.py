@@ -47,3 +47,42 @@ def test_title_clusters_cover_every_title(spark, sf0001):
 def test_similar_profiles_are_similar(spark, sf0001):
     rows = models.similar_profiles(read_profiles(spark, sf0001)).collect()
     assert all(r.jaccard >= 0.6 and r.id_a < r.id_b for r in rows)
+
+
+def test_similar_profiles_finds_close_sets(spark):
+    # Made-up careers: two near-identical title sets, one unrelated, and two people
+    # with the very same set (one set, never a pair of its own).
+    from jobtrail.schema import PROFILE_SCHEMA
+
+    def person(pid, titles):
+        return (pid, ("F", [("2015-01-01", "L", 1, t, None) for t in titles], "L"))
+
+    rows = [
+        person("a1", ["t1", "t2", "t3", "t4", "t5"]),
+        person("a2", ["t1", "t2", "t3", "t4", "t6"]),
+        person("b1", ["u1", "u2"]),
+        person("c1", ["t1", "t2", "t3", "t4", "t5"]),
+    ]
+    df = spark.createDataFrame(rows, PROFILE_SCHEMA)
+    got = [(r.id_a, r.id_b, round(r.jaccard, 4), r.people_a, r.people_b) for r in models.similar_profiles(df).collect()]
+    assert got == [("a1", "a2", round(4 / 6, 4), 2, 1)]
+
+
+def test_similar_profiles_against_all_pairs(spark, sf0001):
+    profiles = read_profiles(spark, sf0001)
+    sets = {}
+    for r in profiles.collect():
+        titles = sorted({j.title for j in (r.profile.jobHistory or []) if j is not None and j.title is not None}) if r.profile else []
+        if len(titles) >= 2:
+            key = tuple(titles)
+            sets[key] = min(sets.get(key, r.id), r.id)
+    items = list(sets.items())
+    want = set()
+    for i, (ta, ra) in enumerate(items):
+        for tb, rb in items[i + 1:]:
+            j = len(set(ta) & set(tb)) / len(set(ta) | set(tb))
+            if j >= 0.6:
+                want.add((min(ra, rb), max(ra, rb)))
+    got = {(r.id_a, r.id_b) for r in models.similar_profiles(profiles).collect()}
+    assert got <= want
+    assert len(got) >= 0.95 * len(want)
