@@ -123,8 +123,8 @@ def title_transition_components(profiles: DataFrame) -> DataFrame:
 def title_transition_pagerank(
     profiles: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-8,
-    check_every: int = 15,
+    tol: float = 1e-7,
+    check_every: int = 10,
     max_rounds: int = 2000,
 ) -> DataFrame:
     """PageRank of titles over career moves: ``title, score`` (scores sum to 1).
@@ -154,19 +154,17 @@ def title_transition_pagerank(
         moves.join(out_w, "src").select("src", "dst", (F.col("_w") / F.col("_tot")).alias("p"))
     )
     teleport = (1 - damping) / n
-    x = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("x")))
+    # Only titles that receive moves carry a score above the teleport share; the
+    # others are filled in with it, so each round is one join and one aggregation.
+    x = cut_lineage(edges.select(F.col("dst").alias("node")).distinct().withColumn("x", F.lit(1.0 / n)))
     last_check = x
     for round_no in range(1, max_rounds + 1):
-        # Each round reads the previous ranks once, so the plan grows linearly
-        # between checkpoints.
         flow = (
-            edges.join(x.select(F.col("node").alias("src"), "x"), "src")
+            edges.join(x.withColumnRenamed("node", "src"), "src", "left")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
-        )
-        x = nodes.join(flow, "node", "left").select(
-            "node", (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0))).alias("x")
+            .agg(F.sum(F.coalesce(F.col("x"), F.lit(teleport if round_no > 1 else 1.0 / n)) * F.col("p")).alias("_in"))
         )
+        x = flow.select("node", (F.lit(teleport) + damping * F.col("_in")).alias("x"))
         if round_no % check_every == 0:
             x = cut_lineage(x)
             delta = (
@@ -177,8 +175,12 @@ def title_transition_pagerank(
             last_check = x
             if delta is None or delta < tol:
                 break
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select(F.col("node").alias("title"), (F.col("x") / F.lit(total)).alias("score"))
+    scores = nodes.join(x, "node", "left").select(
+        "node", F.coalesce(F.col("x"), F.lit(teleport)).alias("x")
+    )
+    scores = cut_lineage(scores)
+    total = scores.agg(F.sum("x")).first()[0]
+    return scores.select(F.col("node").alias("title"), (F.col("x") / F.lit(total)).alias("score"))
 
 
 def _spans_by_title_location(profiles: DataFrame) -> DataFrame:
