@@ -451,3 +451,49 @@ CURRENT_HEADCOUNT_BY_LOCATION_SQL = (
     + """SELECT location, count(DISTINCT id) AS people, count(*) AS jobs FROM jobs
 WHERE toDate IS NULL AND fromDate IS NOT NULL AND fromDate <> '' GROUP BY location"""
 )
+
+
+def current_headcount_by_title(profiles: DataFrame) -> DataFrame:
+    """People and current jobs per exact title now (null a title): ``title, people,
+    jobs``."""
+    cur = flatten_job_history(profiles).where(is_current(F.struct("toDate", "fromDate")))
+    return cur.groupBy("title").agg(
+        F.count_distinct("id").alias("people"), F.count(F.lit(1)).alias("jobs")
+    )
+
+
+CURRENT_HEADCOUNT_BY_TITLE_SQL = (
+    JOBS_CTE_SQL
+    + """SELECT title, count(DISTINCT id) AS people, count(*) AS jobs FROM jobs
+WHERE toDate IS NULL AND fromDate IS NOT NULL AND fromDate <> '' GROUP BY title"""
+)
+
+
+def pay_growth_per_profile(profiles: DataFrame) -> DataFrame:
+    """Pay at the start and at the end of each career: for people with at least two
+    dated jobs with a known salary, ``id, first_salary, last_salary, growth`` (last
+    minus first) and ``salaried_jobs``, in career order (start date, then title,
+    location, salary). Computed inside each profile row."""
+    paid = F.filter(sorted_dated_jobs(F.col(HIST)), lambda j: j["salary"].isNotNull())
+    n = F.size(paid)
+    first = F.element_at(paid, 1)["salary"]
+    last = F.element_at(paid, -1)["salary"]
+    return profiles.select(
+        "id",
+        first.alias("first_salary"),
+        last.alias("last_salary"),
+        (last - first).alias("growth"),
+        n.cast("long").alias("salaried_jobs"),
+    ).where(F.col("salaried_jobs") >= 2)
+
+
+PAY_GROWTH_PER_PROFILE_SQL = (
+    JOBS_CTE_SQL
+    + """, s AS (SELECT id, salary, row_number() OVER w AS rn, count(*) OVER (PARTITION BY id) AS n
+  FROM djobs WHERE start_date IS NOT NULL AND salary IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY start_date, title NULLS FIRST, location NULLS FIRST,
+               salary NULLS FIRST, toDate NULLS FIRST))
+SELECT id, max(salary) FILTER (WHERE rn = 1) AS first_salary, max(salary) FILTER (WHERE rn = n) AS last_salary,
+  max(salary) FILTER (WHERE rn = n) - max(salary) FILTER (WHERE rn = 1) AS growth, max(n) AS salaried_jobs
+FROM s WHERE n >= 2 GROUP BY id"""
+)

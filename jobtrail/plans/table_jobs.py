@@ -422,3 +422,13 @@ def metrics_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All ten standard metrics and the year export from one read of the profiles."""
     path = scratch_path(spark, "report_export")
     return report.run_metrics_report(read_profiles(spark, base_dir), path)
+
+
+def current_headcount_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People and current jobs per title."""
+    return careers.current_headcount_by_title(read_profiles(spark, base_dir))
+
+
+def pay_growth_per_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last known pay of each career."""
+    return careers.pay_growth_per_profile(read_profiles(spark, base_dir))
