@@ -194,41 +194,20 @@ def title_clusters(profiles: DataFrame, k: int = 8, seed: int = 11) -> DataFrame
     return model.transform(data).select("title", "cluster", "jobs", *feats)
 
 
-def minhash_bands(titles: Column, bands: int, rows: int) -> Column:
-    """Band keys of a title set: ``bands * rows`` min-hashes (one seeded 64-bit hash per
-    position, minimised over the titles), grouped ``rows`` at a time and hashed into one
-    key per band. Two sets with Jaccard overlap s share at least one band key with
-    probability 1 - (1 - s^rows)^bands."""
-    mins = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda i: F.array_min(F.transform(titles, lambda t: F.xxhash64(i, t))),
-    )
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(
-            b.alias("band"), F.xxhash64(b, F.slice(mins, b * rows + 1, rows)).alias("key")
-        ),
-    )
-
-
 def similar_profiles(
-    profiles: DataFrame,
-    min_jaccard: float = 0.6,
-    min_titles: int = 2,
-    bands: int = 30,
-    rows: int = 4,
+    profiles: DataFrame, min_jaccard: float = 0.6, min_titles: int = 2
 ) -> DataFrame:
     """Pairs of distinct career title sets whose Jaccard overlap is at least
     ``min_jaccard``, for deduplication review: ``id_a, id_b`` (least id holding each
     set), ``jaccard``, ``people_a, people_b`` (people holding each set).
 
     People with exactly the same set are one set here (counted in ``people_*``), so no
-    pairs are formed within a group of identical careers. Candidate pairs are sets
-    sharing a banded MinHash key (``bands`` bands of ``rows`` hashes): a band matches
-    only when all its hashes agree, so sets that merely share a very common title
-    rarely meet, and every candidate is checked with its exact overlap. With the
-    defaults a pair at overlap 0.6 is found with probability 0.985, at 0.8 with
-    probability above 0.9999.
+    pairs are formed within a group of identical careers. Candidates come from prefix
+    filtering, an exact set-similarity join: titles are ordered from rarest to most
+    common, and two sets with overlap at least t must share a title among the first
+    ``size - ceil(t * size) + 1`` titles of each. The most common titles therefore
+    rarely enter a prefix, so a title held by a large share of people does not pair up
+    everyone holding it. Every candidate is then checked with its exact overlap.
     """
     titles = F.array_sort(
         F.array_distinct(
@@ -241,21 +220,29 @@ def similar_profiles(
         .groupBy("titles")
         .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("people"))
     )
-    keyed = cut_lineage(
-        sets.select("rep", "people", "titles", F.explode(minhash_bands(F.col("titles"), bands, rows)).alias("b"))
-        .select("rep", "people", "titles", F.col("b.band").alias("band"), F.col("b.key").alias("key"))
-    )
-    a = keyed.select(*[F.col(c).alias(f"{c}_a") for c in ("rep", "people", "titles", "band", "key")])
-    b = keyed.select(*[F.col(c).alias(f"{c}_b") for c in ("rep", "people", "titles", "band", "key")])
-    cand = a.join(
-        b,
-        (F.col("band_a") == F.col("band_b"))
-        & (F.col("key_a") == F.col("key_b"))
-        & (F.col("rep_a") < F.col("rep_b")),
-    ).select("rep_a", "rep_b", "people_a", "people_b", "titles_a", "titles_b").dropDuplicates(["rep_a", "rep_b"])
+    sets = cut_lineage(sets)
+    tokens = sets.select("rep", F.explode("titles").alias("title"))
+    freq = tokens.groupBy("title").agg(F.count(F.lit(1)).alias("_f"))
+    ordered = (
+        tokens.join(freq, "title")
+        .groupBy("rep")
+        .agg(F.sort_array(F.collect_list(F.struct("_f", "title"))).alias("_o"))
+    )
+    size = F.size("_o")
+    prefix_len = size - F.ceil(size * F.lit(min_jaccard) - F.lit(1e-9)) + 1
+    prefix = ordered.select(
+        "rep", F.explode(F.slice(F.col("_o"), 1, prefix_len.cast("int"))["title"]).alias("token")
+    )
+    pa = prefix.select(F.col("rep").alias("rep_a"), "token")
+    pb = prefix.select(F.col("rep").alias("rep_b"), "token")
+    cand = pa.join(pb, "token").where(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
+    info = sets.select("rep", "people", "titles")
+    a = info.select(F.col("rep").alias("rep_a"), F.col("people").alias("people_a"), F.col("titles").alias("titles_a"))
+    b = info.select(F.col("rep").alias("rep_b"), F.col("people").alias("people_b"), F.col("titles").alias("titles_b"))
+    pairs = cand.join(a, "rep_a").join(b, "rep_b")
     ta, tb = F.col("titles_a"), F.col("titles_b")
     exact = F.size(F.array_intersect(ta, tb)) / F.size(F.array_union(ta, tb))
-    return cand.select(
+    return pairs.select(
         F.col("rep_a").alias("id_a"),
         F.col("rep_b").alias("id_b"),
         exact.alias("jaccard"),

@@ -84,5 +84,4 @@ def test_similar_profiles_against_all_pairs(spark, sf0001):
             if j >= 0.6:
                 want.add((min(ra, rb), max(ra, rb)))
     got = {(r.id_a, r.id_b) for r in models.similar_profiles(profiles).collect()}
-    assert got <= want
-    assert len(got) >= 0.95 * len(want)
+    assert got == want
