@@ -70,8 +70,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
         changed = (
-            nxt.join(e, ["hi", "lo"], "left_anti").limit(1).count()
-            + e.join(nxt, ["hi", "lo"], "left_anti").limit(1).count()
+            nxt.withColumn("_new", F.lit(True))
+            .join(e.withColumn("_old", F.lit(True)), ["hi", "lo"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .limit(1)
+            .count()
         )
         e = nxt
         if changed == 0:
