@@ -87,7 +87,3 @@ CURRENT_JOBS_SQL = (
     " AND fromDate <> ''"
 )
 
-
-def jobs_of(profiles: DataFrame) -> DataFrame:
-    """Shorthand for the flat jobs of ``profiles``."""
-    return flatten_job_history(profiles)
