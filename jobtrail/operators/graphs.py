@@ -129,6 +129,7 @@ def title_transition_pagerank(
     tol: float = 1e-7,
     check_every: int = 10,
     max_rounds: int = 2000,
+    broadcast_nodes: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of titles over career moves: ``title, score`` (scores sum to 1).
 
@@ -162,8 +163,14 @@ def title_transition_pagerank(
     x = cut_lineage(edges.select(F.col("dst").alias("node")).distinct().withColumn("x", F.lit(1.0 / n)))
     last_check = x
     for round_no in range(1, max_rounds + 1):
+        # The ranks hold at most one row per title (n, counted above); below the bound
+        # they are broadcast so the checkpointed edges never move, above it the join
+        # shuffles both sides.
+        ranks = x.withColumnRenamed("node", "src")
+        if n <= broadcast_nodes:
+            ranks = F.broadcast(ranks)
         flow = (
-            edges.join(x.withColumnRenamed("node", "src"), "src", "left")
+            edges.join(ranks, "src", "left")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.coalesce(F.col("x"), F.lit(teleport if round_no > 1 else 1.0 / n)) * F.col("p")).alias("_in"))
         )
