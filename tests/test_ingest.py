@@ -2,7 +2,7 @@
 
 import json
 
-from line_reference import classify
+from plain_json_lines import classify
 from oracle_compare import canonical
 
 from jobtrail.plans import ingest

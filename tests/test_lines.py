@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from line_reference import classify, is_blank
+from plain_json_lines import classify, is_blank
 
 from jobtrail.schema import LINE_SCHEMA
 from jobtrail.sources import lines as L

@@ -4,7 +4,7 @@ against plain-Python readings of the lines."""
 import json
 from collections import defaultdict
 
-from line_reference import classify
+from plain_json_lines import classify
 
 from jobtrail.operators import metrics, rankings
 from jobtrail.plans import exports, report
