@@ -77,10 +77,24 @@ def write_quarantine(lines: DataFrame, quarantine_path: str) -> None:
     quarantine_bad_profile_lines(lines).write.mode("overwrite").parquet(quarantine_path)
 
 
+def appendable_records(lines: DataFrame) -> DataFrame:
+    """Delivered records for appending: every non-blank JSON object line with a
+    non-empty text id. A profile that is present but not an object is read as a null
+    profile rather than setting the line aside."""
+    return (
+        classify_lines(lines)
+        .where(
+            ~F.col("blank")
+            & (F.col("reason").isNull() | (F.col("reason") == F.lit("bad_profile")))
+        )
+        .select("file_name", "line_no", "id", "profile")
+    )
+
+
 def append_ingested_profiles(profiles: DataFrame, lines: DataFrame, table_path: str) -> None:
     """Write to ``table_path`` the stored profiles with the delivered people added: a
     delivered record replaces a stored row with the same id. One row per id."""
-    delivered = latest_delivery_per_id(delivered_records(lines))
+    delivered = latest_delivery_per_id(appendable_records(lines))
     kept = profiles.join(delivered.select("id"), "id", "left_anti").select("id", "profile")
     kept.unionByName(delivered.select("id", "profile")).write.mode("overwrite").parquet(
         table_path

@@ -1,6 +1,9 @@
 """Loading delivered lines: latest delivery wins, quarantine, incremental runs."""
 
 import json
+import os
+
+import pytest
 
 from plain_json_lines import classify
 from oracle_compare import canonical
@@ -11,11 +14,11 @@ from jobtrail.sources import lines as L
 from jobtrail.sources.tables import read_lines, read_profiles
 
 
-def _python_latest(raw):
+def _python_latest(raw, keep=(None,)):
     best = {}
     for r in raw:
         blank, reason, rid, prof = classify(r["value"])
-        if blank or reason is not None:
+        if blank or reason not in keep:
             continue
         key = (r["file_name"], r["line_no"])
         if rid not in best or key > best[rid][0]:
@@ -36,11 +39,13 @@ def test_ingest_keeps_latest_delivery(spark, sf001, tmp_out):
     assert again == got
 
 
-def test_append_replaces_stored_people(spark, sf001, tmp_out):
-    profiles, lines = read_profiles(spark, sf001), read_lines(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_append_replaces_stored_people(spark, data_root, folder, tmp_out):
+    base = os.path.join(data_root, folder)
+    profiles, lines = read_profiles(spark, base), read_lines(spark, base)
     ingest.append_ingested_profiles(profiles, lines, tmp_out)
     out = {r.id: r.asDict(recursive=True)["profile"] for r in spark.read.schema(PROFILE_SCHEMA).parquet(tmp_out).collect()}
-    delivered = _python_latest([r.asDict() for r in lines.collect()])
+    delivered = _python_latest([r.asDict() for r in lines.collect()], keep=(None, "bad_profile"))
     stored = {r.id: r.asDict(recursive=True)["profile"] for r in profiles.collect()}
     want = dict(stored)
     want.update(delivered)
