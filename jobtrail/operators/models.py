@@ -13,12 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    StandardScaler,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -42,18 +37,22 @@ def is_test_person(id_col: Column) -> Column:
     return F.pmod(id_byte_sum(id_col), F.lit(5)) == 0
 
 
+# Width of the hashed feature space of the models: fixed, so neither the model nor
+# anything on the driver grows with the number of distinct titles or towns.
+HASHED_FEATURES = 1 << 18
+
+
 def category(col: str) -> Column:
     """A text category as a non-empty label: missing values form their own category."""
     return F.when(F.col(col).isNull(), F.lit("missing")).otherwise(F.concat(F.lit("v:"), F.col(col)))
 
 
-def _categorical(cols: list[str]) -> list:
-    """Index and one-hot encode the ``<col>_cat`` label columns."""
-    stages = []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-    return stages
+def _hashed(inputs: list[str], categorical: list[str]) -> FeatureHasher:
+    """Hash categorical label columns (one feature per value) and numeric columns (one
+    feature per column, carrying its value) into a fixed-width sparse vector."""
+    return FeatureHasher(
+        inputCols=inputs, categoricalCols=categorical, outputCol="features", numFeatures=HASHED_FEATURES
+    )
 
 
 def salary_jobs(profiles: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def salary_jobs(profiles: DataFrame) -> DataFrame:
 
 
 def salary_model(profiles: DataFrame, reg: float = 0.1) -> DataFrame:
-    """Predict a job's salary from title, location and start year (one-hot encoded,
+    """Predict a job's salary from title, location and start year (hashed categories,
     ridge linear regression) trained on the training people; score every usable job of
     the held-out people: ``id, title, location, start_year, salary, predicted``."""
     usable = salary_jobs(profiles).withColumn("_test", is_test_person(F.col("id")))
@@ -79,21 +78,17 @@ def salary_model(profiles: DataFrame, reg: float = 0.1) -> DataFrame:
         {
             "title_cat": category("title"),
             "location_cat": category("location"),
-            "start_year_s_cat": category("start_year"),
+            "start_year_cat": category("start_year"),
         }
     )
-    stages = _categorical(["title", "location", "start_year_s"])
-    stages.append(
-        VectorAssembler(
-            inputCols=["title_oh", "location_oh", "start_year_s_oh"], outputCol="features"
-        )
-    )
-    stages.append(
+    cats = ["title_cat", "location_cat", "start_year_cat"]
+    stages = [
+        _hashed(cats, cats),
         LinearRegression(
             featuresCol="features", labelCol="salary", predictionCol="predicted",
             regParam=reg, elasticNetParam=0.0, solver="l-bfgs",
-        )
-    )
+        ),
+    ]
     model = Pipeline(stages=stages).fit(usable.where(~F.col("_test")))
     scored = model.transform(usable.where(F.col("_test")))
     return scored.select("id", "title", "location", "start_year", "salary", "predicted")
@@ -133,16 +128,13 @@ def job_end_model(profiles: DataFrame, horizon_days: int = 730) -> DataFrame:
         category("title").alias("title_cat"),
         category("location").alias("location_cat"),
     )
-    stages = _categorical(["title", "location"])
-    stages.append(
-        VectorAssembler(
-            inputCols=["title_oh", "location_oh", "log_pay", "pay_missing", "start_t"],
-            outputCol="features",
-        )
-    )
-    stages.append(
-        LogisticRegression(featuresCol="features", labelCol="ended", regParam=0.01, maxIter=50)
-    )
+    stages = [
+        _hashed(
+            ["title_cat", "location_cat", "log_pay", "pay_missing", "start_t"],
+            ["title_cat", "location_cat"],
+        ),
+        LogisticRegression(featuresCol="features", labelCol="ended", regParam=0.01, maxIter=50),
+    ]
     model = Pipeline(stages=stages).fit(examples.where(~F.col("_test")))
     scored = model.transform(examples.where(F.col("_test")))
     return scored.select(
