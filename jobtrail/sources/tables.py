@@ -26,10 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     narrow stage in a single task, so it is dealt round-robin over the cores. Column
     pruning and filter pushdown still reach the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs read the input as it is split.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
