@@ -88,11 +88,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     JVM expressions per line, no shuffle.
     """
     text = F.regexp_replace(F.col("value"), "^" + BOM, "")
-    parsed = lines.withColumns(
-        {"_v": F.try_parse_json(text), "_t": F.ltrim(F.regexp_replace(text, r"^\s+", ""))}
-    )
+    parsed = lines.withColumn("_v", F.try_parse_json(text))
     v = F.col("_v")
-    is_obj = v.isNotNull() & F.col("_t").startswith("{")
+    is_obj = _is_object(v)
     raw_id = _field(v, "id")
     id_ok = (_kind(raw_id) == F.lit("STRING")) & (F.variant_get(raw_id, "$", "string") != "")
     prof = _field(v, "profile")
@@ -105,7 +103,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~prof_ok, F.lit("bad_profile"))
     )
     return parsed.select(
-        *[c for c in lines.columns],
+        *lines.columns,
         blank.alias("blank"),
         reason.alias("reason"),
         F.when(is_obj, _text(v, "id")).alias("id"),
