@@ -26,3 +26,9 @@ def start_date(job: Column) -> Column:
 def end_date(job: Column) -> Column:
     """End date of a job struct."""
     return strict_date(job["toDate"])
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtrail.functions.dates import utc_day
 from jobtrail.operators.approx import distinct_estimate
 from jobtrail.schema import CHANGE_SCHEMA
 
@@ -72,7 +73,7 @@ APPLY_PROFILE_CHANGES_SQL = _LAST_CHANGE_SQL + "SELECT id, profile FROM merged"
 
 def _bucketed(changes: DataFrame) -> DataFrame:
     """Deduplicated changes with their (id, day) bucket."""
-    return dedupe_profile_changes(changes).withColumn("_day", F.to_date("changed_at"))
+    return dedupe_profile_changes(changes).withColumn("_day", utc_day("changed_at"))
 
 
 def _next_in_bucket(col: str) -> Column:
@@ -222,9 +223,9 @@ WHERE (p.id IS NULL AND l.l.op <> 'delete') OR (p.id IS NOT NULL AND l.l.op = 'd
 def changes_by_source_day(changes: DataFrame) -> DataFrame:
     """Distinct changes per UTC day of ``changed_at``, channel and operation:
     ``day, source, op, changes``."""
-    return changes.groupBy(
-        F.to_date("changed_at").alias("day"), "source", "op"
-    ).agg(F.count_distinct("change_id").alias("changes"))
+    return changes.groupBy(utc_day("changed_at").alias("day"), "source", "op").agg(
+        F.count_distinct("change_id").alias("changes")
+    )
 
 
 CHANGES_BY_SOURCE_DAY_SQL = """
@@ -236,7 +237,7 @@ FROM profile_changes GROUP BY 1, 2, 3
 def approx_people_changed_per_day(changes: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct people changed per UTC day: ``day, people``. One mergeable HLL
     sketch per day, so the day of a mass import costs a sketch, not its rows."""
-    return changes.groupBy(F.to_date("changed_at").alias("day")).agg(
+    return changes.groupBy(utc_day("changed_at").alias("day")).agg(
         distinct_estimate("id", lg_k).alias("people")
     )
 
