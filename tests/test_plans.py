@@ -71,3 +71,17 @@ def test_spread_leaves_split_inputs_alone(spark):
     assert spread(many).rdd.getNumPartitions() == cores * 2
     one = spark.range(0, 1000, numPartitions=1)
     assert spread(one).rdd.getNumPartitions() == cores
+
+
+def test_start_year_table_prunes_by_year(spark, sf0001, tmp_out):
+    from pyspark.sql import functions as F
+
+    from jobtrail.plans import exports
+
+    exports.write_jobs_by_start_year(read_profiles(spark, sf0001), tmp_out)
+    table = exports.read_jobs_by_start_year(spark, tmp_out)
+    one_year = table.where(F.col("start_year") == 2018)
+    plan = _plan(one_year)
+    assert "PartitionFilters: [isnotnull(start_year" in plan and "= 2018" in plan
+    assert one_year.count() == table.where("start_year = 2018").count() > 0
+    assert table.where(F.col("start_year").isNull()).count() > 0
