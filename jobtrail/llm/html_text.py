@@ -148,6 +148,7 @@ class _Page(HTMLParser):
         elif tag == "table":
             text = "\n".join(filter(None, [text, _table(box.rows)]))
         if text:
+            outer.line(1)
             outer.text(text, as_is=True)
             outer.line(1)
 
