@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -15,32 +16,23 @@ from jobtrail.llm.common import replace_columns, staged
 UNKNOWN = "und"
 #: Hashed character n-grams fall into so many features.
 FEATURES = 1 << 15
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+@cache
+def _letters() -> np.ndarray:
+    """Every code point's own number if it is a letter, else that of a space."""
+    return np.array([c if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint32)
 
 
 def ngram_features(text: str, longest: int = 3) -> np.ndarray:
     """Hashed feature of every character n-gram of 1 to ``longest`` characters. Letters are
     lower-cased; every other character counts as a space."""
-    chars = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
-    known, place = np.unique(chars, return_inverse=True) if len(chars) < 256 else _distinct(chars)
-    letter = np.array([chr(c).isalpha() for c in known.tolist()], bool)
-    chars = np.where(letter, known, np.uint64(32))[place]
-    code, out = np.zeros(len(chars), np.uint64), []
-    for n in range(longest):
-        if len(chars) <= n:
-            break
-        code = code[: len(chars) - n] * np.uint64(1_000_003) + chars[n:] + np.uint64(1)
-        out.append(((code * _MIX) >> np.uint64(49)).astype(np.int32))
-    return np.concatenate(out) if out else np.zeros(0, np.int32)
-
-
-def _distinct(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct code points and the place of each character among them, without sorting."""
-    seen = np.zeros(0x110000, np.int32)
-    seen[chars] = 1
-    known = np.flatnonzero(seen)
-    seen[known] = np.arange(len(known))
-    return known.astype(np.uint64), seen[chars]
+    chars = _letters()[np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")]
+    code, out = np.zeros(len(chars), np.uint32), []
+    for n in range(min(longest, len(chars))):
+        code = code[: len(chars) - n] * np.uint32(1_000_003) + chars[n:] + np.uint32(1)
+        out.append((code * np.uint32(0x9E3779B1)) >> np.uint32(17))
+    return np.concatenate(out) if out else np.zeros(0, np.uint32)
 
 
 @dataclass
@@ -57,7 +49,7 @@ class LanguageModel:
         total, n = np.zeros(len(self.labels)), 0
         for at in range(0, len(text), block):
             found = ngram_features(text[at : at + block])
-            total += self.weights[found].sum(axis=0, dtype=np.float64)
+            total += np.bincount(found, minlength=FEATURES) @ self.weights
             n += len(found)
         return total / max(n, 1) + self.bias
 
@@ -71,13 +63,13 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """In how many of all training texts each feature occurs, and the number of texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, seen, n = np.zeros(FEATURES + 1, np.int64), np.zeros(FEATURES, bool), 0
+        found, n = np.zeros(FEATURES + 1, np.int64), 0
         for rows in batches:
             for text in rows["text"]:
+                seen = []
                 for at in range(0, len(text), 1 << 20):
-                    seen[ngram_features(text[at : at + (1 << 20)])] = True
-                found[:FEATURES] += seen
-                seen[:] = False
+                    seen.append(np.unique(ngram_features(text[at : at + (1 << 20)])))
+                found[seen[0] if len(seen) == 1 else np.unique(np.concatenate(seen))] += 1
                 n += 1
         found[FEATURES] = n
         some = np.flatnonzero(found)
@@ -118,7 +110,7 @@ def train(
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     labels = sorted(sizes)
     if not labels:
-        return LanguageModel([], np.zeros((FEATURES, 0), np.float32))
+        return LanguageModel([], np.zeros((FEATURES, 0)))
     found, n_docs = _document_frequencies(docs)
     idf = np.log((1 + n_docs) / (1 + found)) + 0.1
     share = F.create_map(*[F.lit(x) for k in labels for x in (k, min(1.0, per_label / sizes[k]))])
@@ -155,7 +147,7 @@ def train(
         told = lessons.coalesce(trainers).mapInPandas(learn(z, n), "z binary, n binary").collect()
         z, n = (np.mean([np.frombuffer(r[k]).reshape(z.shape) for r in told], axis=0) for k in ("z", "n"))
     w = _ftrl_weights(z, n, rate, l1, l2)
-    model = LanguageModel(labels, (w[:-1] * idf[:, None] * 10).astype(np.float32), 1.0, w[-1])
+    model = LanguageModel(labels, w[:-1] * idf[:, None] * 10, 1.0, w[-1])
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
