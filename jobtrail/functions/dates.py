@@ -15,7 +15,7 @@ from jobtrail.schema import DATE_PATTERN
 def strict_date(text: Column | str) -> Column:
     """The date written in ``text``, or null when the text is not exactly a date."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(col, DATE_PATTERN)
+    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(col, DATE_PATTERN))
 
 
 def start_date(job: Column) -> Column:

@@ -7,6 +7,8 @@ lets a job survive lost executors without recomputing from scratch.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     adj = e.select(F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
         e.select(F.col("lo").alias("a"), F.col("hi").alias("b"))
     )
-    low = adj.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    # Stored, so that the join below has two plain inputs and can split a hub's edges.
+    low = cut_lineage(adj.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
     return (
         adj.where(F.col("b") > F.col("a"))
         .join(low, "a")
@@ -54,7 +57,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_min.unionByName(self_link).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: ``node, component`` where the
     component is the smallest node name in it (compared as text).
 
@@ -67,7 +70,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     in the joins.
     """
     e = cut_lineage(_canonical(edges))
-    for _ in range(max_rounds):
+    while True:
         nxt = cut_lineage(_small_star(_large_star(e)))
         changed = (
             nxt.withColumn("_new", F.lit(True))
@@ -88,6 +91,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
     )
 
 
+def _with_sizes(members: DataFrame) -> DataFrame:
+    """``members`` with the ``size`` of their component, counted map-side first, so that one
+    large component does not meet in one task."""
+    members = cut_lineage(members)
+    sizes = cut_lineage(members.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    return members.join(sizes, "component").select(*members.columns, "size")
+
+
 def _title_moves(profiles: DataFrame) -> DataFrame:
     pairs = consecutive_pairs(sorted_dated_jobs(F.col(HIST)))
     return profiles.select(F.explode(pairs).alias("m")).select(
@@ -116,11 +127,7 @@ def title_transition_components(profiles: DataFrame) -> DataFrame:
         .distinct()
     )
     comp = connected_components(edges, nodes)
-    return comp.select(
-        F.col("node").alias("title"),
-        "component",
-        F.count(F.lit(1)).over(Window.partitionBy("component")).alias("size"),
-    )
+    return _with_sizes(comp.withColumnRenamed("node", "title"))
 
 
 def title_transition_pagerank(
@@ -128,8 +135,6 @@ def title_transition_pagerank(
     damping: float = 0.85,
     tol: float = 1e-7,
     check_every: int = 10,
-    max_rounds: int = 2000,
-    broadcast_nodes: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of titles over career moves: ``title, score`` (scores sum to 1).
 
@@ -162,13 +167,8 @@ def title_transition_pagerank(
     # others are filled in with it, so each round is one join and one aggregation.
     x = cut_lineage(edges.select(F.col("dst").alias("node")).distinct().withColumn("x", F.lit(1.0 / n)))
     last_check = x
-    for round_no in range(1, max_rounds + 1):
-        # The ranks hold at most one row per title (n, counted above); below the bound
-        # they are broadcast so the checkpointed edges never move, above it the join
-        # shuffles both sides.
+    for round_no in count(1):
         ranks = x.withColumnRenamed("node", "src")
-        if n <= broadcast_nodes:
-            ranks = F.broadcast(ranks)
         flow = (
             edges.join(ranks, "src", "left")
             .groupBy(F.col("dst").alias("node"))
@@ -265,6 +265,4 @@ def coworker_components(profiles: DataFrame) -> DataFrame:
     people = connected_components(edges, links.select(F.col("id").alias("node"))).select(
         F.col("node").alias("id"), "component"
     )
-    return people.select(
-        "id", "component", F.count(F.lit(1)).over(Window.partitionBy("component")).alias("size")
-    )
+    return _with_sizes(people)

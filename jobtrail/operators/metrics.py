@@ -66,22 +66,23 @@ ORDER BY lastName DESC NULLS LAST, id ASC NULLS FIRST LIMIT 10"""
 
 
 def _title_starts(profiles: DataFrame) -> DataFrame:
-    """Non-null titles of jobs with a start date, with the start year."""
+    """Titles of jobs with a start date, with the start year."""
     jobs = flatten_job_history(profiles)
     return jobs.select(
         F.year(strict_date("fromDate")).alias("year"), "title"
-    ).where(F.col("year").isNotNull() & F.col("title").isNotNull())
+    ).where(F.col("year").isNotNull())
 
 
 def most_popular_title_of_year(profiles: DataFrame, year: int = 2019) -> DataFrame:
     """The title most often started in ``year`` and its number of starts
-    (``title, job_title_count``); ties go to the smallest title by code point. No row
-    when no job with a title started that year."""
+    (``title, job_title_count``); ties go to the smallest title by code point. A
+    missing title counts 0, so it wins only where no job has a title. No row when no job
+    started that year."""
     counts = (
         _title_starts(profiles)
         .where(F.col("year") == F.lit(year))
         .groupBy("title")
-        .agg(F.count(F.lit(1)).alias("job_title_count"))
+        .agg(F.count("title").alias("job_title_count"))
     )
     return counts.orderBy(F.desc("job_title_count"), F.asc("title")).limit(1)
 
@@ -89,7 +90,7 @@ def most_popular_title_of_year(profiles: DataFrame, year: int = 2019) -> DataFra
 MOST_POPULAR_TITLE_OF_YEAR_SQL = (
     JOBS_CTE_SQL
     + """SELECT title, count(title) AS job_title_count FROM djobs
-WHERE year(start_date) = 2019 AND title IS NOT NULL
+WHERE year(start_date) = 2019
 GROUP BY title ORDER BY job_title_count DESC, title ASC LIMIT 1"""
 )
 
@@ -103,6 +104,7 @@ def most_popular_title_every_year(profiles: DataFrame) -> DataFrame:
     """
     counts = (
         _title_starts(profiles)
+        .where(F.col("title").isNotNull())
         .groupBy("year", "title")
         .agg(F.count(F.lit(1)).alias("job_title_count"))
     )

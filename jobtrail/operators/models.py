@@ -112,9 +112,10 @@ def job_end_model(profiles: DataFrame, horizon_days: int = 730) -> DataFrame:
     as_of = jobs.agg(F.max("start")).first()[0]
     jobs = jobs.withColumn("_as_of", F.lit(as_of).cast("date"))
     days = F.datediff("end", "start")
-    ended_early = F.col("end").isNotNull() & (days <= horizon_days)
+    ended_early = F.coalesce(days <= horizon_days, F.lit(False))
     horizon_passed = F.date_add("start", horizon_days) <= F.col("_as_of")
-    examples = jobs.where(ended_early | horizon_passed).select(
+    # Of recent jobs only those that ended early would be known, so they teach nothing.
+    examples = jobs.where(horizon_passed & F.coalesce(days >= 0, F.lit(True))).select(
         "id",
         "title",
         "location",

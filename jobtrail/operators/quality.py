@@ -62,7 +62,8 @@ def validate_profiles(profiles: DataFrame) -> DataFrame:
         "no_jobs": (h.isNull() | (F.size(h) == 0)).cast("long"),
     }
     for name in RULES[2:]:
-        per_row[name] = F.coalesce(F.size(F.filter(h, _rule_test(name))), F.lit(0)).cast("long")
+        broken = F.when(h.isNotNull(), F.size(F.filter(h, _rule_test(name))))
+        per_row[name] = F.coalesce(broken, F.lit(0)).cast("long")
     sums = profiles.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in per_row.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in RULES)
     return sums.selectExpr(f"stack({len(RULES)}, {stack}) AS (rule, failing)")

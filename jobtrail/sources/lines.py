@@ -88,9 +88,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     JVM expressions per line, no shuffle.
     """
     text = F.regexp_replace(F.col("value"), "^" + BOM, "")
-    parsed = lines.withColumn("_v", F.try_parse_json(text))
+    # The parser stops at the end of the first value. Text that goes on after it cannot be
+    # both an element of an array and a field of an object.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))
+    ).isNotNull()
+    parsed = lines.withColumn("_v", F.when(whole, F.try_parse_json(text)))
     v = F.col("_v")
-    is_obj = _is_object(v)
+    is_obj = F.coalesce(_is_object(v), F.lit(False))
     raw_id = _field(v, "id")
     id_ok = (_kind(raw_id) == F.lit("STRING")) & (F.variant_get(raw_id, "$", "string") != "")
     prof = _field(v, "profile")

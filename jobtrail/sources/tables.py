@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtrail.schema import CHANGE_SCHEMA, LINE_SCHEMA, PROFILE_SCHEMA
+from jobtrail.sources.lines import classify_lines
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -17,37 +19,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input splits than the session has cores.
-
-    Per-person work on nested profiles is CPU-bound and narrow, so it runs with as
-    many tasks as the scan has splits. A large input already has many splits and is
-    returned as it is; a small file stored as one row group would otherwise run every
-    narrow stage in a single task, so it is dealt round-robin over the cores. Column
-    pruning and filter pushdown still reach the scan below the repartition.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDDs read the input as it is split.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The profiles snapshot: ``id, profile``."""
-    return spread(read_table(spark, base_dir, "profiles"))
+    return read_table(spark, base_dir, "profiles")
 
 
 def read_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change feed, with the declared column order."""
-    return spread(read_table(spark, base_dir, "profile_changes").select(CHANGE_SCHEMA.fieldNames()))
+    return read_table(spark, base_dir, "profile_changes").select(CHANGE_SCHEMA.fieldNames())
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered JSON Lines text, one row per line."""
-    return spread(read_table(spark, base_dir, "profile_lines").select(LINE_SCHEMA.fieldNames()))
+    return read_table(spark, base_dir, "profile_lines").select(LINE_SCHEMA.fieldNames())
 
 
 def read_profiles_json(
@@ -64,6 +48,10 @@ def read_profiles_json(
     default ``PERMISSIVE`` mode a malformed line becomes a row of nulls and still
     counts as a record; ``FAILFAST`` raises on it.
     """
+    if schema == PROFILE_SCHEMA and mode == "PERMISSIVE":
+        # The line parser judges a line whole, so which lines are malformed does not
+        # depend on the columns that a query reads.
+        return classify_lines(spark.read.text(path)).where(~F.col("blank")).select("id", "profile")
     reader = spark.read.option("mode", mode)
     if schema is not None:
         reader = reader.schema(schema)

@@ -63,16 +63,6 @@ def test_column_pruning(profiles):
     assert "ReadSchema" in plan and "firstName" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_spread_leaves_split_inputs_alone(spark):
-    from jobtrail.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many).rdd.getNumPartitions() == cores * 2
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one).rdd.getNumPartitions() == cores
-
-
 def test_start_year_table_prunes_by_year(spark, sf0001, tmp_out):
     from pyspark.sql import functions as F
 
