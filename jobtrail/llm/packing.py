@@ -27,7 +27,7 @@ class _Encoder:
     encoded once and remembered, up to ``most`` of them.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -50,7 +50,7 @@ class _Encoder:
             return self._encode([text])[0]
         first, *parts = text.split(" ")
         known = self.known
-        if new := [p for p in set(parts) if p not in known]:
+        if new := list({p for p in parts if p not in known}):
             if len(known) > self.most:
                 known.clear()
                 new = list(set(parts))
