@@ -24,7 +24,7 @@ class PrefixTrie:
     """Distinct parts of texts in a trie. The best segmentation of a prefix is found once,
     when its node is made, for all parts that begin with it."""
 
-    def __init__(self, scores: dict[bytes, float], most: int = 400_000):
+    def __init__(self, scores: dict[bytes, float], most: int = 1_500_000):
         self.scores, self.longest, self.most = scores, max(map(len, scores), default=1), most
         self.clear()
 
