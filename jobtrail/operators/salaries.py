@@ -68,6 +68,25 @@ SALARY_HISTOGRAM_SQL = (
 )
 
 
+def salary_band_by_title_year(profiles: DataFrame, width: int = 10000) -> DataFrame:
+    """Salary histogram per exact title (null a title) and start year, to see pay drift within a
+    title: ``title, start_year, band, jobs``. Jobs need a start date and a salary."""
+    s = F.col("salary")
+    jobs = flatten_job_history(profiles).withColumn("start_year", F.year(strict_date("fromDate")))
+    return (
+        jobs.where(s.isNotNull() & F.col("start_year").isNotNull())
+        .groupBy("title", "start_year", (s - F.pmod(s, F.lit(width))).alias("band"))
+        .agg(F.count(F.lit(1)).alias("jobs"))
+    )
+
+
+SALARY_BAND_BY_TITLE_YEAR_SQL = (
+    JOBS_CTE_SQL
+    + "SELECT title, year(start_date)::INTEGER AS start_year, (floor(salary / 10000) * 10000)::BIGINT AS band,"
+    " count(*) AS jobs FROM djobs WHERE salary IS NOT NULL AND start_date IS NOT NULL GROUP BY ALL"
+)
+
+
 def title_salary_counts(profiles: DataFrame) -> DataFrame:
     """``title, salary, n``: how many jobs of each title carry each known salary, with
     ``below`` (jobs of the title paid less) and ``total`` (salaried jobs of the title).

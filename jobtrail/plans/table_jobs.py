@@ -208,6 +208,11 @@ def salary_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return salaries.salary_histogram(read_profiles(spark, base_dir))
 
 
+def salary_band_by_title_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Salary histogram per title and start year."""
+    return salaries.salary_band_by_title_year(read_profiles(spark, base_dir))
+
+
 def salary_percentiles_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median and 90th percentile per title."""
     return salaries.salary_percentiles_by_title(read_profiles(spark, base_dir))
