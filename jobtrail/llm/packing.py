@@ -50,12 +50,16 @@ class _Encoder:
             return self._encode([text])[0]
         first, *parts = text.split(" ")
         known = self.known
-        if new := list({p for p in parts if p not in known}):
+        ids = [known.get(p) for p in parts]
+        if None in ids:
+            places = [i for i, x in enumerate(ids) if x is None]
+            new = list({parts[i] for i in places})
             if len(known) > self.most:
                 known.clear()
-                new = list(set(parts))
             known.update(zip(new, self._encode([f" {p}" for p in new])))
-        return b"".join([*(self._encode([first]) if first else []), *[known[p] for p in parts]])
+            for i in places:
+                ids[i] = known[parts[i]]
+        return b"".join([*(self._encode([first]) if first else []), *ids])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
