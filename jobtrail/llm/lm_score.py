@@ -84,9 +84,10 @@ def _features(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    x = weights[rows[0]]
-    for r in rows[1:]:
-        x += weights[r]
+    x = weights.take(rows[1], axis=0)
+    for r in rows[2:]:
+        x += weights.take(r, axis=0)
+    x += weights[0]
     x -= x.max(axis=1, keepdims=True)
     np.exp(x, out=x)
     x /= x.sum(axis=1, keepdims=True)
@@ -118,7 +119,7 @@ def _encoded(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple[np.ndar
         yield done()
 
 
-def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 2048) -> np.ndarray:
+def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 4096) -> np.ndarray:
     """Class weights from one pass over all training texts.
 
     Every task takes gradient steps over its own texts. Its weights are then averaged with
@@ -139,8 +140,10 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 20
                     miss[np.arange(len(where)), v.group[ids[where]]] -= 1
                     flat = features[1:].ravel()
                     order = np.argsort(flat, kind="stable")
-                    row, first = np.unique(flat[order], return_index=True)
-                    step = np.add.reduceat(miss[order % len(where)], first, axis=0)
+                    flat = flat[order]
+                    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+                    row = flat[first]
+                    step = np.add.reduceat(miss.take(order % len(where), axis=0), first, axis=0)
                     row, step = np.append(0, row), np.concatenate([miss.sum(axis=0)[None], step])
                     power[row] += step * step
                     weights[row] -= rate * step / np.sqrt(power[row])
