@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from bisect import bisect_left
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from jobtrail.llm.common import replace_columns, staged
 
+#: How byte-level vocabularies cut a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space amid white space: only there may a token reach across a space.
 AMID_BLANKS = re.compile(r"\s \s")
 
@@ -40,6 +43,40 @@ class _Encoder:
         )
         self.known: dict[str, bytes] = {}
         self.most = most
+        self.fast = self._ranked() if self.by_part else None
+
+    def _ranked(self):
+        """The same vocabulary in a faster encoder, which merges by rank. None if the
+        tokenizer's merges aren't in the order of their ids."""
+        import tiktoken
+
+        model = json.loads(self.tokenizer.to_str())["model"]
+        vocab = model["vocab"]
+        merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            return None
+        # Byte-level vocabularies write printable bytes as themselves, others as characters from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(byte[c] for c in piece): i for piece, i in vocab.items() if piece not in special}
+        self.sizes = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(p) for p in ranks]
+        return tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts that follow a space. Those without outer white space are encoded in
+        one go and told apart by their length in bytes."""
+        inner = [p for p in parts if p and not p[0].isspace() and not p[-1].isspace()] if self.fast else []
+        done = {}
+        if inner:
+            ids = np.array(self.fast.encode_ordinary(" " + " ".join(inner)), "<u4")
+            ends = np.cumsum([len(p.encode()) + 1 for p in inner])
+            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+            done = {p: ids[a:b].tobytes() for p, a, b in zip(inner, [0, *cuts.tolist()], cuts.tolist())}
+        rest = [p for p in parts if p not in done]
+        done.update(zip(rest, self._encode([f" {p}" for p in rest]) if rest else []))
+        return [done[p] for p in parts]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -56,7 +93,7 @@ class _Encoder:
             new = list({parts[i] for i in places})
             if len(known) > self.most:
                 known.clear()
-            known.update(zip(new, self._encode([f" {p}" for p in new])))
+            known.update(zip(new, self._encode_parts(new)))
             for i in places:
                 ids[i] = known[parts[i]]
         return b"".join([*(self._encode([first]) if first else []), *ids])
