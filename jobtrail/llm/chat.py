@@ -87,6 +87,7 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
         .select("conv_id", "branch", "node", F.col("steps").alias("place"))
     )
     for k, jump in reversed(list(enumerate(jumps[:-1]))):
+        path = staged(path, "reply-paths")  # read twice below, else the plan doubles each time
         above = path.join(jump.where(F.col("up").isNotNull()), ["conv_id", "node"])
         path = path.unionByName(above.select("conv_id", "branch", F.col("up").alias("node"), (F.col("place") - (1 << k)).alias("place")))
     return path
