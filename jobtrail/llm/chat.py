@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,25 +38,33 @@ def linear_replies(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _jumps(nodes: DataFrame) -> list[DataFrame]:
-    """Tables of ``conv_id, node, up, total, steps``: in the k-th, ``up`` is 2^k replies above
-    ``node`` (null past the root) and ``total`` sums the scores of the ``steps`` nodes below it.
-    Each joins the one before with itself, until every node has reached its root."""
-    jumps = [nodes.select("conv_id", "node", F.col("parent").alias("up"), F.col("score").alias("total"), F.lit(1).alias("steps"))]
+def _jumps(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of ``conv_id, node, up, total, steps, size``: in the k-th, ``up`` is 2^k replies
+    above ``node`` (null past the root) and ``total`` sums the scores of the ``steps`` nodes below
+    it. Each joins the one before with itself. A conversation of ``size`` replies leaves once 2^k
+    reaches that size, so a long one costs the short ones nothing.
+
+    Also returns every node's row from the last table that holds it, with that table's ``level``.
+    """
+    jumps, ends = [], []
+    low = nodes.select("conv_id", "node", F.col("parent").alias("up"), F.col("score").alias("total"), F.lit(1).alias("steps"), "size")
     while True:
-        jumps[-1] = staged(jumps[-1], "reply-jumps")
-        if jumps[-1].where(F.col("up").isNotNull()).isEmpty():
-            return jumps
-        low = jumps[-1]
+        low = staged(low, "reply-jumps")
+        level, jumps = len(jumps), [*jumps, low]
+        longer = F.col("size") > (1 << level)
+        ends.append(low.where(~longer).withColumn("level", F.lit(level)))
+        low = low.where(longer)
+        if low.where(F.col("up").isNotNull()).isEmpty():
+            ends.append(low.withColumn("level", F.lit(level)))
+            return jumps, reduce(DataFrame.unionByName, ends)
         high = low.select("conv_id", F.col("node").alias("up"), F.col("up").alias("top"), F.col("total").alias("more"), F.col("steps").alias("far"))
-        jumps.append(
-            low.join(high, ["conv_id", "up"], "left").select(
-                "conv_id",
-                "node",
-                F.col("top").alias("up"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("steps") + F.coalesce("far", F.lit(0))).alias("steps"),
-            )
+        low = low.join(high, ["conv_id", "up"], "left").select(
+            "conv_id",
+            "node",
+            F.col("top").alias("up"),
+            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+            (F.col("steps") + F.coalesce("far", F.lit(0))).alias("steps"),
+            "size",
         )
 
 
@@ -75,21 +85,25 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
         "reply-nodes",
     )
     known = nodes.select("conv_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
+    sizes = nodes.groupBy("conv_id").agg(F.count(F.lit(1)).alias("size"))
     nodes = nodes.join(known, ["conv_id", "parent"], "left").withColumn("parent", F.when(F.col("known"), F.col("parent")))
-    jumps = _jumps(nodes)
+    jumps, ends = _jumps(nodes.join(sizes, "conv_id"))
     answered = jumps[0].select("conv_id", F.col("up").alias("node")).distinct()
     rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("steps")), "node")
-    path = (
-        jumps[-1]
-        .join(answered, ["conv_id", "node"], "left_anti")
+    leaves = staged(
+        ends.join(answered, ["conv_id", "node"], "left_anti")
         .withColumn("branch", F.row_number().over(rank))
         .where(F.col("branch") <= branches)
-        .select("conv_id", "branch", "node", F.col("steps").alias("place"))
+        .select("conv_id", "branch", "node", F.col("steps").alias("place"), "level"),
+        "reply-leaves",
     )
-    for k, jump in reversed(list(enumerate(jumps[:-1]))):
+    ending = lambda level: leaves.where(F.col("level") == level).drop("level")
+    path = ending(len(jumps) - 1)
+    for level in reversed(range(len(jumps) - 1)):
         path = staged(path, "reply-paths")  # read twice below, else the plan doubles each time
-        above = path.join(jump.where(F.col("up").isNotNull()), ["conv_id", "node"])
-        path = path.unionByName(above.select("conv_id", "branch", F.col("up").alias("node"), (F.col("place") - (1 << k)).alias("place")))
+        above = path.join(jumps[level].where(F.col("up").isNotNull()), ["conv_id", "node"])
+        above = above.select("conv_id", "branch", F.col("up").alias("node"), (F.col("place") - (1 << level)).alias("place"))
+        path = path.unionByName(above).unionByName(ending(level))
     return path
 
 
