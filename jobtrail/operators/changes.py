@@ -13,7 +13,7 @@ per-bucket summary.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.functions.dates import utc_day
@@ -53,10 +53,10 @@ def apply_profile_changes(profiles: DataFrame, changes: DataFrame) -> DataFrame:
     insert). People without changes keep their row. Both sides are keyed by id with
     one row per id, so the join has no hot key.
     """
-    last = latest_changes(changes)
-    kept = profiles.join(last.select("id"), "id", "left_anti").select("id", "profile")
-    upserts = last.where(F.col("op") != "delete").select("id", "profile")
-    return kept.unionByName(upserts)
+    stored = profiles.select("id", F.col("profile").alias("_stored"))
+    merged = stored.join(latest_changes(changes), "id", "full")
+    profile = F.when(F.col("op").isNull(), F.col("_stored")).otherwise(F.col("profile"))
+    return merged.where(F.col("op").isNull() | (F.col("op") != "delete")).select("id", profile.alias("profile"))
 
 
 _LAST_CHANGE_SQL = """
@@ -76,8 +76,22 @@ def _bucketed(changes: DataFrame) -> DataFrame:
     return dedupe_profile_changes(changes).withColumn("_day", utc_day("changed_at"))
 
 
-def _next_in_bucket(col: str) -> Column:
-    return F.lead(col).over(Window.partitionBy("id", "_day").orderBy(*ORDER_KEY))
+def next_changes(changes: DataFrame) -> DataFrame:
+    """Every distinct change with the same person's next one: ``id, change_id, changed_at,
+    next`` (a struct ``changed_at, change_id``, null for the last change).
+
+    The successor is found within the change's (id, day) bucket; for the last change of a
+    bucket it is the first change of the person's next non-empty bucket, taken from a
+    per-bucket summary. Only keys are shuffled, never profiles.
+    """
+    keys = changes.select("id", "change_id", "changed_at").distinct()
+    keys = keys.withColumns({"_day": utc_day("changed_at"), "_key": F.struct(*ORDER_KEY)})
+    in_bucket = Window.partitionBy("id", "_day").orderBy("_key")
+    firsts = keys.groupBy("id", "_day").agg(F.min("_key").alias("_first"))
+    next_bucket = F.lead("_first").over(Window.partitionBy("id").orderBy("_day"))
+    firsts = firsts.select("id", "_day", next_bucket.alias("_next_bucket"))
+    joined = keys.withColumn("_next", F.lead("_key").over(in_bucket)).join(firsts, ["id", "_day"])
+    return joined.select("id", *reversed(ORDER_KEY), F.coalesce("_next", "_next_bucket").alias("next"))
 
 
 def profile_version_history(changes: DataFrame) -> DataFrame:
@@ -85,24 +99,16 @@ def profile_version_history(changes: DataFrame) -> DataFrame:
     ``id, change_id, op, valid_from, valid_to, is_current, profile``.
 
     ``valid_to`` is the next change's ``changed_at`` (null for the last); ``is_current``
-    marks the last change unless it is a delete. The successor is found within the
-    change's (id, day) bucket; for the last change of a bucket it is the first change
-    of the person's next non-empty bucket, taken from a per-bucket summary.
+    marks the last change unless it is a delete.
     """
-    b = _bucketed(changes).withColumn("_next", _next_in_bucket("changed_at"))
-    firsts = b.groupBy("id", "_day").agg(F.min("changed_at").alias("_first"))
-    firsts = firsts.withColumn(
-        "_next_bucket", F.lead("_first").over(Window.partitionBy("id").orderBy("_day"))
-    ).select("id", "_day", "_next_bucket")
-    joined = b.join(firsts, ["id", "_day"])
-    valid_to = F.coalesce(F.col("_next"), F.col("_next_bucket"))
-    return joined.select(
+    successors = next_changes(changes).select("change_id", F.col("next.changed_at").alias("valid_to"))
+    return dedupe_profile_changes(changes).join(successors, "change_id").select(
         "id",
         "change_id",
         "op",
         F.col("changed_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        (valid_to.isNull() & (F.col("op") != "delete")).alias("is_current"),
+        "valid_to",
+        (F.col("valid_to").isNull() & (F.col("op") != "delete")).alias("is_current"),
         F.when(F.col("op") != "delete", F.col("profile")).alias("profile"),
     )
 

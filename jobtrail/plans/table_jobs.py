@@ -13,11 +13,13 @@ from jobtrail.schema import PROFILE_SCHEMA
 from jobtrail.operators import (
     approx,
     careers,
+    change_effects,
     changes,
     graphs,
     history,
     metrics,
     models,
+    next_titles,
     quality,
     rankings,
     salaries,
@@ -437,3 +439,18 @@ def current_headcount_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
 def pay_growth_per_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last known pay of each career."""
     return careers.pay_growth_per_profile(read_profiles(spark, base_dir))
+
+
+def next_title_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to three next titles per person, from the moves of others."""
+    return next_titles.next_title_suggestions(read_profiles(spark, base_dir))
+
+
+def job_events_from_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jobs added and removed by each change."""
+    return change_effects.job_events_from_changes(read_profiles(spark, base_dir), read_changes(spark, base_dir))
+
+
+def metrics_by_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline metrics as they stood at each month end of 2020."""
+    return change_effects.metrics_by_month_end(read_profiles(spark, base_dir), read_changes(spark, base_dir))

@@ -3,8 +3,8 @@
 Each line is parsed JVM-side into a variant (``try_parse_json``) and the declared
 profile layout is read out of it with exact JSON type checks: a text field must be a
 JSON string and a salary a JSON integer, otherwise that field is null and the rest of
-the record is kept. Key order and ``\\uXXXX`` escapes do not matter, unknown keys are
-ignored, and a leading byte-order mark and surrounding white space are dropped.
+the record is kept. Key order and ``\\uXXXX`` escapes do not matter, of a repeated key the
+last value counts, unknown keys are ignored, and a leading byte-order mark and surrounding white space are dropped.
 
 A line is *blank* when it is empty or white space only; blank lines are skipped. Any
 other line either becomes a record or fails with the first reason that applies:
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BOM = "﻿"
+#: Setting by which the parser takes the last value of a repeated key instead of failing.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -87,6 +89,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     that is not an object gives a null ``profile``. All of it is narrow: one pass of
     JVM expressions per line, no shuffle.
     """
+    lines.sparkSession.conf.set(REPEATED_KEYS, "true")
     text = F.regexp_replace(F.col("value"), "^" + BOM, "")
     # The parser stops at the end of the first value. Text that goes on after it cannot be
     # both an element of an array and a field of an object.

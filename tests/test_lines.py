@@ -52,6 +52,7 @@ def test_made_up_lines(spark):
         ("f", 7, '{"id":"c","profile":"x"}'),
         ("f", 8, '{"id":"","profile":{}}'),
         ("f", 9, '{"profile":{"firstName":"\\u00e9"},"id":"d"}'),
+        ("f", 10, '{"id":"first","id":"last","profile":{"lastName":"A","lastName":"B"}}'),
     ]
     df = spark.createDataFrame(rows, LINE_SCHEMA)
     got = _rows_by_key(L.classify_lines(df))
