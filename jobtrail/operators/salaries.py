@@ -87,15 +87,14 @@ SALARY_BAND_BY_TITLE_YEAR_SQL = (
 )
 
 
-def title_salary_counts(profiles: DataFrame) -> DataFrame:
-    """``title, salary, n``: how many jobs of each title carry each known salary, with
+def title_salary_counts(jobs: DataFrame) -> DataFrame:
+    """``title, salary, n``: how many ``jobs`` of each title carry each known salary, with
     ``below`` (jobs of the title paid less) and ``total`` (salaried jobs of the title).
 
     The window runs over distinct salaries per title, a small table, after a partial
     aggregation of the jobs."""
     counts = (
-        flatten_job_history(profiles)
-        .where(F.col("salary").isNotNull())
+        jobs.where(F.col("salary").isNotNull())
         .groupBy("title", "salary")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -122,7 +121,7 @@ def salary_percentiles_by_title(profiles: DataFrame) -> DataFrame:
     """Exact median and 90th percentile per title (null a title): ``title, salaried,
     p50, p90``; the p-th percentile is the smallest salary with at least p of the
     title's salaries at or below it."""
-    counts = title_salary_counts(profiles)
+    counts = title_salary_counts(flatten_job_history(profiles))
     return counts.groupBy("title").agg(
         F.first("total").alias("salaried"),
         _percentile(counts, 1, 2).alias("p50"),
@@ -142,10 +141,10 @@ FROM r GROUP BY title"""
 )
 
 
-def title_medians(profiles: DataFrame) -> DataFrame:
+def medians_by_title(jobs: DataFrame) -> DataFrame:
     """``title, title_median``: smallest salary with at least half of the title's known
     salaries at or below it."""
-    counts = title_salary_counts(profiles)
+    counts = title_salary_counts(jobs)
     return counts.groupBy("title").agg(_percentile(counts, 1, 2).alias("title_median"))
 
 
@@ -156,7 +155,7 @@ def salary_outliers_by_title(profiles: DataFrame, factor: int = 10) -> DataFrame
     The medians (one row per title) are joined back with a null-safe key; adaptive
     execution broadcasts them when their measured size is small."""
     jobs = flatten_job_history(profiles).where(F.col("salary").isNotNull())
-    med = title_medians(profiles).withColumnRenamed("title", "_t")
+    med = medians_by_title(flatten_job_history(profiles)).withColumnRenamed("title", "_t")
     joined = jobs.join(med, jobs["title"].eqNullSafe(med["_t"]))
     return joined.where(
         (F.col("salary") <= 0) | (F.col("salary") >= F.col("title_median") * factor)
@@ -180,7 +179,7 @@ def salary_rank_within_title(profiles: DataFrame) -> DataFrame:
 
     Ranks come from the (title, salary) count table and are joined back to the jobs on
     both keys, so the dominant title is spread over its many salary values."""
-    counts = title_salary_counts(profiles).select(
+    counts = title_salary_counts(flatten_job_history(profiles)).select(
         F.col("title").alias("_t"),
         F.col("salary").alias("_s"),
         F.when(F.col("total") > 1, F.col("below") / (F.col("total") - 1))

@@ -15,6 +15,7 @@ from jobtrail.operators import (
     careers,
     change_effects,
     changes,
+    cleaning,
     graphs,
     history,
     metrics,
@@ -24,7 +25,7 @@ from jobtrail.operators import (
     rankings,
     salaries,
 )
-from jobtrail.plans import exports, ingest, report
+from jobtrail.plans import erasure, exports, ingest, report
 from jobtrail.sources import lines as line_parsing
 from jobtrail.sources.tables import read_changes, read_lines, read_profiles
 from jobtrail.workspace import scratch_path
@@ -454,3 +455,18 @@ def job_events_from_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def metrics_by_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline metrics as they stood at each month end of 2020."""
     return change_effects.metrics_by_month_end(read_profiles(spark, base_dir), read_changes(spark, base_dir))
+
+
+def clean_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cleaned profiles table, replacing its contents; read back."""
+    path = scratch_path(spark, "profiles_cleaned")
+    cleaning.clean_profiles(read_profiles(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def erase_deleted_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the tables without what they hold about deleted people; return the log."""
+    path = scratch_path(spark, "erased")
+    tables = [read(spark, base_dir) for read in (read_profiles, read_changes, read_lines)]
+    erasure.erase_deleted_people(*tables, path)
+    return spark.read.parquet(f"{path}/erasure_log.parquet")
