@@ -187,58 +187,38 @@ def title_clusters(profiles: DataFrame, k: int = 8, seed: int = 11) -> DataFrame
     return model.transform(data).select("title", "cluster", "jobs", *feats)
 
 
-def similar_profiles(
-    profiles: DataFrame, min_jaccard: float = 0.6, min_titles: int = 2
-) -> DataFrame:
-    """Pairs of distinct career title sets whose Jaccard overlap is at least
-    ``min_jaccard``, for deduplication review: ``id_a, id_b`` (least id holding each
-    set), ``jaccard``, ``people_a, people_b`` (people holding each set).
-
-    People with exactly the same set are one set here (counted in ``people_*``), so no
-    pairs are formed within a group of identical careers. Candidates come from prefix
-    filtering, an exact set-similarity join: titles are ordered from rarest to most
-    common, and two sets with overlap at least t must share a title among the first
-    ``size - ceil(t * size) + 1`` titles of each. The most common titles therefore
-    rarely enter a prefix, so a title held by a large share of people does not pair up
-    everyone holding it. Every candidate is then checked with its exact overlap.
+def similar_profiles(profiles: DataFrame, loose_from: int = 4) -> DataFrame:
+    """Link people whose careers hold nearly the same titles, for deduplication review:
+    ``id, similar_to, shared_titles, jaccard``.
+
+    People belong together when their sets of distinct titles are equal, or become equal
+    once a title is left out of every set of ``loose_from`` or more. Each person of such a
+    group is linked to its smallest id, so people who belong together share a
+    ``similar_to`` or are linked themselves. ``jaccard`` is the overlap of the two sets.
+    People without titles are left out.
+
+    A person has one key for the whole set and one per title left out, so rows grow with
+    people, however many hold the same titles. Groups are reduced map-side to their
+    smallest id before anyone is joined to them.
     """
-    titles = F.array_sort(
-        F.array_distinct(
-            F.filter(F.transform(F.col("profile.jobHistory"), lambda j: j["title"]), lambda t: t.isNotNull())
-        )
-    )
-    sets = (
+    titles = F.array_sort(F.array_distinct(F.filter("profile.jobHistory.title", lambda t: t.isNotNull())))
+    shorter = F.transform("titles", lambda t: F.array_remove("titles", t))
+    keys = F.when(F.size("titles") >= loose_from, F.concat(F.array("titles"), shorter)).otherwise(F.array("titles"))
+    keyed = (
         profiles.select("id", titles.alias("titles"))
-        .where(F.size("titles") >= min_titles)
-        .groupBy("titles")
-        .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("people"))
+        .where(F.col("id").isNotNull() & (F.size("titles") > 0))
+        .select("id", F.size("titles").alias("n"), F.explode(keys).alias("key"))
     )
-    sets = cut_lineage(sets)
-    tokens = sets.select("rep", F.explode("titles").alias("title"))
-    freq = tokens.groupBy("title").agg(F.count(F.lit(1)).alias("_f"))
-    ordered = (
-        tokens.join(freq, "title")
-        .groupBy("rep")
-        .agg(F.sort_array(F.collect_list(F.struct("_f", "title"))).alias("_o"))
+    groups = cut_lineage(
+        keyed.groupBy("key")
+        .agg(F.min(F.struct("id", "n")).alias("least"), F.max("id").alias("most"))
+        .where(F.col("least.id") < F.col("most"))
+        .select("key", F.col("least.id").alias("similar_to"), F.col("least.n").alias("m"))
     )
-    size = F.size("_o")
-    prefix_len = size - F.ceil(size * F.lit(min_jaccard) - F.lit(1e-9)) + 1
-    prefix = ordered.select(
-        "rep", F.explode(F.slice(F.col("_o"), 1, prefix_len.cast("int"))["title"]).alias("token")
+    shared = F.size("key")
+    return (
+        keyed.join(groups, "key")
+        .where(F.col("id") != F.col("similar_to"))
+        .groupBy("id", "similar_to")
+        .agg(F.max(shared).alias("shared_titles"), F.max(shared / (F.col("n") + F.col("m") - shared)).alias("jaccard"))
     )
-    pa = prefix.select(F.col("rep").alias("rep_a"), "token")
-    pb = prefix.select(F.col("rep").alias("rep_b"), "token")
-    cand = pa.join(pb, "token").where(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
-    info = sets.select("rep", "people", "titles")
-    a = info.select(F.col("rep").alias("rep_a"), F.col("people").alias("people_a"), F.col("titles").alias("titles_a"))
-    b = info.select(F.col("rep").alias("rep_b"), F.col("people").alias("people_b"), F.col("titles").alias("titles_b"))
-    pairs = cand.join(a, "rep_a").join(b, "rep_b")
-    ta, tb = F.col("titles_a"), F.col("titles_b")
-    exact = F.size(F.array_intersect(ta, tb)) / F.size(F.array_union(ta, tb))
-    return pairs.select(
-        F.col("rep_a").alias("id_a"),
-        F.col("rep_b").alias("id_b"),
-        exact.alias("jaccard"),
-        "people_a",
-        "people_b",
-    ).where(F.col("jaccard") >= min_jaccard)

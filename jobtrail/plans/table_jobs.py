@@ -417,7 +417,7 @@ def title_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def similar_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairs of similar careers for review."""
+    """People with nearly the same titles, linked for review."""
     return models.similar_profiles(read_profiles(spark, base_dir))
 
 

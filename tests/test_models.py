@@ -44,44 +44,41 @@ def test_title_clusters_cover_every_title(spark, sf0001):
     assert {r.cluster for r in got.collect()} <= set(range(4))
 
 
-def test_similar_profiles_are_similar(spark, sf0001):
-    rows = models.similar_profiles(read_profiles(spark, sf0001)).collect()
-    assert all(r.jaccard >= 0.6 and r.id_a < r.id_b for r in rows)
+def _titles(profiles):
+    found = {}
+    for r in profiles.collect():
+        jobs = (r.profile.jobHistory or []) if r.profile else []
+        if titles := {j.title for j in jobs if j is not None and j.title is not None}:
+            found[r.id] = titles
+    return found
 
 
-def test_similar_profiles_finds_close_sets(spark):
-    # Made-up careers: two near-identical title sets, one unrelated, and two people
-    # with the very same set (one set, never a pair of its own).
+def test_similar_profiles_links(spark):
+    # Made-up careers: one title apart, the very same, a single shared title, unrelated.
     from jobtrail.schema import PROFILE_SCHEMA
 
-    def person(pid, titles):
-        return (pid, ("F", [("2015-01-01", "L", 1, t, None) for t in titles], "L"))
-
-    rows = [
-        person("a1", ["t1", "t2", "t3", "t4", "t5"]),
-        person("a2", ["t1", "t2", "t3", "t4", "t6"]),
-        person("b1", ["u1", "u2"]),
-        person("c1", ["t1", "t2", "t3", "t4", "t5"]),
-    ]
-    df = spark.createDataFrame(rows, PROFILE_SCHEMA)
-    got = [(r.id_a, r.id_b, round(r.jaccard, 4), r.people_a, r.people_b) for r in models.similar_profiles(df).collect()]
-    assert got == [("a1", "a2", round(4 / 6, 4), 2, 1)]
+    careers = {"a1": "pqrst", "a2": "pqrsu", "a3": "pqrst", "a4": "pqrs", "b1": "x", "b2": "xx", "c1": "xyz", "c2": "xy", "d": ""}
+    rows = [(i, ("F", [("2015-01-01", "L", 1, t, None) for t in c], "L")) for i, c in careers.items()]
+    df = spark.createDataFrame([*rows, ("e", None)], PROFILE_SCHEMA)
+    got = {(r.id, r.similar_to): (r.shared_titles, round(r.jaccard, 4)) for r in models.similar_profiles(df).collect()}
+    assert got == {
+        ("a2", "a1"): (4, 0.6667),
+        ("a3", "a1"): (5, 1.0),
+        ("a4", "a1"): (4, 0.8),
+        ("b2", "b1"): (1, 1.0),
+    }
 
 
-def test_similar_profiles_against_all_pairs(spark, sf0001):
+def test_similar_profiles_lose_no_pair(spark, sf0001):
     profiles = read_profiles(spark, sf0001)
-    sets = {}
-    for r in profiles.collect():
-        titles = sorted({j.title for j in (r.profile.jobHistory or []) if j is not None and j.title is not None}) if r.profile else []
-        if len(titles) >= 2:
-            key = tuple(titles)
-            sets[key] = min(sets.get(key, r.id), r.id)
-    items = list(sets.items())
-    want = set()
-    for i, (ta, ra) in enumerate(items):
-        for tb, rb in items[i + 1:]:
-            j = len(set(ta) & set(tb)) / len(set(ta) | set(tb))
-            if j >= 0.6:
-                want.add((min(ra, rb), max(ra, rb)))
-    got = {(r.id_a, r.id_b) for r in models.similar_profiles(profiles).collect()}
-    assert got == want
+    titles = _titles(profiles)
+    links = {i: {i} for i in titles}
+    for r in models.similar_profiles(profiles).collect():
+        a, b = titles[r.id], titles[r.similar_to]
+        assert r.similar_to < r.id and r.shared_titles == len(a & b) and abs(r.jaccard - len(a & b) / len(a | b)) < 1e-9
+        links[r.id].add(r.similar_to)
+    for i, a in titles.items():
+        for j, b in titles.items():
+            # At most one title of a set of four or more may be missing from the other set.
+            if i < j and all(len(x - y) <= (len(x) >= 4) for x, y in ((a, b), (b, a))):
+                assert links[i] & links[j]
