@@ -102,7 +102,12 @@ def profile_version_history(changes: DataFrame) -> DataFrame:
     marks the last change unless it is a delete.
     """
     successors = next_changes(changes).select("change_id", F.col("next.changed_at").alias("valid_to"))
-    return dedupe_profile_changes(changes).join(successors, "change_id").select(
+    return versions(dedupe_profile_changes(changes), successors)
+
+
+def versions(changes: DataFrame, successors: DataFrame) -> DataFrame:
+    """Distinct changes as versions, given when each one ends (``change_id, valid_to``)."""
+    return changes.join(successors, "change_id").select(
         "id",
         "change_id",
         "op",

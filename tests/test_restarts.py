@@ -1,7 +1,5 @@
 """Streams over tables stored as folders, and jobs stopped amid a write."""
 
-import glob
-import os
 import shutil
 
 from oracle_compare import canonical
@@ -13,7 +11,7 @@ from jobtrail.schema import LINE_SCHEMA
 from jobtrail.sources.lines import classify_lines
 from jobtrail.sources.tables import read_changes, read_profiles, read_profiles_json
 from jobtrail.streaming import jobs
-from jobtrail.streaming.tables import _note
+from jobtrail.streaming.tables import _note, finish_replacement, replace_partitions
 
 
 def _rows(df):
@@ -29,20 +27,26 @@ def test_streams_read_folder_tables(spark, sf0001, tmp_out):
 def test_stops_amid_writes_lose_nobody(spark, sf0001, tmp_out):
     profiles, feed = read_profiles(spark, sf0001), read_changes(spark, sf0001)
     state = f"{tmp_out}/state"
-    jobs._bootstrap_state(profiles, state)
-    buckets = sorted(glob.glob(f"{state}/bucket=*"))
+    jobs._bootstrap_state(profiles.limit(50), state)
     shutil.move(f"{state}.loaded", f"{tmp_out}/gone")  # a first load that stopped half way
-    for b in buckets[::2]:
-        shutil.move(b, f"{tmp_out}/{os.path.basename(b)}")
     jobs._bootstrap_state(profiles, state)
     assert jobs.read_live_profiles(spark, state).count() == profiles.count()
-    jobs.merge_changes_into_state(feed.where("change_id % 2 = 0"), state)
-    _note(spark, f"{state}.note", True)  # an overwrite that stopped after removing a folder
-    shutil.move(sorted(glob.glob(f"{state}/bucket=*"))[0], f"{tmp_out}/lost")
-    jobs.merge_changes_into_state(feed.where("change_id % 2 = 1"), state)
+    jobs.add_changes_to_state(feed.where("change_id % 2 = 0"), state, 0)
+    jobs.add_changes_to_state(feed.where("change_id % 6 = 1"), state, 1)  # a batch that stopped half way
+    jobs.add_changes_to_state(feed.where("change_id % 2 = 1"), state, 1)
     assert _rows(jobs.read_live_profiles(spark, state)) == _rows(C.apply_profile_changes(profiles, feed))
 
 
+def test_an_overwrite_stopped_midway_is_finished(spark, tmp_out):
+    table, schema = f"{tmp_out}/table", "name string, year int"
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", None)], schema)
+    replace_partitions(rows, table, "year")
+    _note(spark, f"{table}.note", True)
+    shutil.move(f"{table}/year=2", f"{tmp_out}/lost")
+    finish_replacement(spark, table, "year")
+    assert _rows(spark.read.schema(schema).parquet(table)) == _rows(rows)
+
+
 def test_lines_with_more_after_the_object_are_malformed(spark, tmp_out):
     # Made-up lines: each but the first two has something wrong at its end.
     good = '{"id": "a", "profile": null}'
