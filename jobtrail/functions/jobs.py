@@ -53,8 +53,9 @@ def sorted_dated_jobs(history: Column) -> Column:
 
 def consecutive_pairs(jobs: Column) -> Column:
     """Pairs of adjacent elements of an ordered array, as structs ``prev, next``."""
-    return F.zip_with(
-        F.slice(jobs, 1, F.greatest(F.size(jobs) - 1, F.lit(0))),
-        F.slice(jobs, 2, F.greatest(F.size(jobs) - 1, F.lit(0))),
-        lambda a, b: F.struct(a.alias("prev"), b.alias("next")),
+    most = lambda s: F.greatest(F.size(s) - 1, F.lit(0))
+    pairs = lambda s: F.zip_with(
+        F.slice(s, 1, most(s)), F.slice(s, 2, most(s)), lambda a, b: F.struct(a.alias("prev"), b.alias("next"))
     )
+    # Bound to a lambda variable, so that ``jobs`` is computed once, not at every mention.
+    return F.flatten(F.transform(F.array(jobs), pairs))

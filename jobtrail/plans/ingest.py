@@ -12,32 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from jobtrail.schema import PROFILE_SCHEMA
+from jobtrail.schema import RECORD_SCHEMA
 from jobtrail.sources.lines import (
     classify_lines,
     latest_delivery_per_id,
     quarantine_bad_profile_lines,
 )
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("profile", PROFILE_SCHEMA["profile"].dataType),
-    ]
-)
+from jobtrail.streaming.tables import read_or_empty
 
 LOG_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("run_id", T.StringType())]
@@ -94,18 +76,12 @@ def appendable_records(lines: DataFrame) -> DataFrame:
 def append_ingested_profiles(profiles: DataFrame, lines: DataFrame, table_path: str) -> None:
     """Write to ``table_path`` the stored profiles with the delivered people added: a
     delivered record replaces a stored row with the same id. One row per id."""
-    delivered = latest_delivery_per_id(appendable_records(lines))
-    kept = profiles.join(delivered.select("id"), "id", "left_anti").select("id", "profile")
-    kept.unionByName(delivered.select("id", "profile")).write.mode("overwrite").parquet(
-        table_path
+    delivered = latest_delivery_per_id(appendable_records(lines)).select(
+        "id", F.col("profile").alias("_new"), F.lit(True).alias("_given")
     )
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    profile = F.when(F.col("_given"), F.col("_new")).otherwise(F.col("profile"))
+    merged = profiles.select("id", "profile").join(delivered, "id", "full")
+    merged.select("id", profile.alias("profile")).write.mode("overwrite").parquet(table_path)
 
 
 def incremental_ingest_new_files(spark: SparkSession, lines: DataFrame, state_dir: str) -> str:
@@ -119,7 +95,7 @@ def incremental_ingest_new_files(spark: SparkSession, lines: DataFrame, state_di
     new run id, so no file is skipped or counted twice. Returns the run id.
     """
     log_path = f"{state_dir}/loaded"
-    loaded = _read_or_empty(spark, log_path, LOG_SCHEMA).select("file_name").distinct()
+    loaded = read_or_empty(spark, log_path, LOG_SCHEMA).select("file_name").distinct()
     pending = lines.join(loaded, "file_name", "left_anti")
     run_id = uuid.uuid4().hex
     parsed = classify_lines(pending).persist()
@@ -140,7 +116,7 @@ def incremental_ingest_new_files(spark: SparkSession, lines: DataFrame, state_di
 
 def read_ingested_records(spark: SparkSession, state_dir: str) -> DataFrame:
     """Records of committed runs only: ``file_name, line_no, id, profile``."""
-    runs = _read_or_empty(spark, f"{state_dir}/loaded", LOG_SCHEMA).select("run_id").distinct()
+    runs = read_or_empty(spark, f"{state_dir}/loaded", LOG_SCHEMA).select("run_id").distinct()
     schema = T.StructType(RECORD_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
-    records = _read_or_empty(spark, f"{state_dir}/records", schema)
+    records = read_or_empty(spark, f"{state_dir}/records", schema)
     return records.join(runs, "run_id", "left_semi").select(RECORD_SCHEMA.fieldNames())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtrail.schema import PROFILE_SCHEMA
+from jobtrail.schema import PROFILE_SCHEMA, QUARANTINE_SCHEMA
 from jobtrail.operators import (
     approx,
     careers,
@@ -319,7 +319,7 @@ def quarantine_bad_profile_lines(spark: SparkSession, base_dir: str) -> DataFram
     """Write the bad delivered lines to their own table; read back."""
     path = scratch_path(spark, "quarantine")
     ingest.write_quarantine(read_lines(spark, base_dir), path)
-    return spark.read.schema(ingest.QUARANTINE_SCHEMA).parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
 def ingest_profile_lines(spark: SparkSession, base_dir: str) -> DataFrame:

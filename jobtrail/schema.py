@@ -69,3 +69,23 @@ FLAT_JOB_COLUMNS = [
     "fromDate",
     "toDate",
 ]
+
+# Delivered lines that cannot become records, with the reason.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+# Delivered lines as records.
+RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("profile", PERSON_SCHEMA),
+    ]
+)
