@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from jobtrail.llm.common import replace_columns
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NEVER_SHOWN = frozenset("head script style template noscript iframe object svg math datalist".split())
+NEVER_SHOWN = frozenset("head title script style template noscript iframe object svg math datalist".split())
+#: Any other element, and any text, ends an open head.
+IN_HEAD = frozenset("title meta link style script base noscript template basefont bgsound noframes".split())
 #: Elements that begin and end a line, by the line feeds around them.
 BREAKS = dict.fromkeys("address article aside body div dd dt fieldset figcaption figure footer form header hgroup html legend li main nav option section summary details center tr caption".split(), 1)
 BREAKS |= dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl menu table blockquote pre hr".split(), 2)
@@ -70,7 +72,13 @@ class _Page(HTMLParser):
         self.lists: list[list] = []
         self.pre = 0
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         ends, within = ENDS.get(tag, ({"p"} if BREAKS.get(tag) and tag not in ("option", "tr") else (), BOXES))
         if ends:
             for at in range(len(self.open) - 1, -1, -1):
@@ -116,6 +124,8 @@ class _Page(HTMLParser):
                 return None
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not (self.open and self.open[-1][1]):
             self.boxes[-1].text(data, self.pre > 0)
 

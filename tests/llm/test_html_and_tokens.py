@@ -8,6 +8,9 @@ from jobtrail.llm import html_text, token_counts
 PAGES = {
     "<p>One<p>two <b>bold</b>, x<br>next<div>block</div>tail": "One\n\ntwo bold, x\nnext\n\nblock\ntail",
     "<html><head><title>t</title><style>p{}</style><body>a &amp; b<script>if (1<2) x()</script> c": "a & b c",
+    "<head><title>t</title><p>Hello": "Hello",
+    "<html><head>\n<meta charset=utf-8><noscript><p>no</p></noscript><style>p{}</style>\nHello <b>you</b>": "Hello you",
+    "<!doctype html><title>t</title><h1>Top</h1>text": "Top\n\ntext",
     "<ul><li>a<li>b<ol start=9><li>x<li>y</ol></ul>end": "- a\n- b\n\n  9. x\n  10. y\n\nend",
     "<table><tr><th>Name<th>Age<tr><td>Jo<td>7<tr><td colspan=2>long cell</table>": "Name      | Age\nJo        | 7\nlong cell |",
     "<table><tr><td><p>a<p>b</td><td>c</td></tr></table>": "a | c\n  |\nb |",
