@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from jobtrail.llm.common import replace_columns
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NEVER_SHOWN = frozenset("head title script style template noscript iframe object svg math datalist".split())
+NEVER_SHOWN = frozenset("head title script style template noscript iframe object datalist annotation annotation-xml mphantom".split())
+#: Not shown where they stand in a drawing.
+NOT_DRAWN = frozenset("desc metadata defs symbol".split())
+#: The parts of fractions and matrix rows stand apart.
+APART = frozenset("mfrac mtr".split())
 #: Any other element, and any text, ends an open head.
 IN_HEAD = frozenset("title meta link style script base noscript template basefont bgsound noframes".split())
 #: Elements that begin and end a line, by the line feeds around them.
 BREAKS = dict.fromkeys("address article aside body div dd dt fieldset figcaption figure footer form header hgroup html legend li main nav option section summary details center tr caption".split(), 1)
 BREAKS |= dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl menu table blockquote pre hr".split(), 2)
+#: Labels of drawings and rows of matrices have lines too, within a paragraph.
+BREAKS |= {"text": 1, "mtr": 1}
 #: An opening tag ends these open elements, unless one of the second set lies between.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -71,6 +77,7 @@ class _Page(HTMLParser):
         self.boxes = [_Box()]
         self.lists: list[list] = []
         self.pre = 0
+        self.formula = 0  # line feeds around the open formula
 
     def _end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
@@ -79,7 +86,7 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
             self._end_head()
-        ends, within = ENDS.get(tag, ({"p"} if BREAKS.get(tag) and tag not in ("option", "tr") else (), BOXES))
+        ends, within = ENDS.get(tag, ({"p"} if BREAKS.get(tag) and tag not in ("option", "tr", "text", "mtr") else (), BOXES))
         if ends:
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][0] in within and self.open[at][0] not in ends:
@@ -90,6 +97,7 @@ class _Page(HTMLParser):
                         break
         given = dict(attrs)
         hidden = bool(self.open and self.open[-1][1]) or tag in NEVER_SHOWN and not (tag == "head" and "body" in [t for t, _ in self.open[:3]])
+        hidden = hidden or tag in NOT_DRAWN and any(t == "svg" for t, _ in self.open)
         hidden = hidden or "hidden" in given or bool(HIDDEN.search(given.get("style") or ""))
         if tag in VOID:
             if not hidden and tag in ("br", "hr"):
@@ -99,10 +107,14 @@ class _Page(HTMLParser):
         if tag == "body":  # ends a head that was left open
             self.open = [x for x in self.open if x[0] != "head"]
             hidden = "hidden" in given or bool(HIDDEN.search(given.get("style") or ""))
+        apart = tag in APART or tag == "tspan" and "x" in given or bool(self.open) and self.open[-1][0] in APART
         self.open.append((tag, hidden))
         if hidden:
             return
-        self.boxes[-1].line(BREAKS.get(tag, 0))
+        if tag == "math":
+            self.formula = int(given.get("display") == "block")
+        self.boxes[-1].line(self.formula if tag == "math" else BREAKS.get(tag, 0))
+        self.boxes[-1].space |= apart
         self.pre += tag == "pre"
         if tag in ("ul", "ol", "menu"):
             start = given.get("start") or "1"
@@ -140,7 +152,8 @@ class _Page(HTMLParser):
                 self._lay_out(tag, self.boxes.pop(), self.boxes[-1])
             if tag in ("ul", "ol", "menu"):
                 self.lists.pop()
-            self.boxes[-1].line(BREAKS.get(tag, 0))
+            self.boxes[-1].line(self.formula if tag == "math" else BREAKS.get(tag, 0))
+            self.boxes[-1].space |= tag in APART
 
     def _lay_out(self, tag: str, box: _Box, outer: _Box) -> None:
         text = box.shown()
@@ -196,7 +209,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the visible text of column ``html``, in place of it.
 
     Missing end tags are implied as browsers do. Scripts, styles and elements hidden by
-    attribute or inline style are left out. Blocks stand on lines of their own, paragraphs
+    attribute or inline style are left out; formulas and the labels of drawings are text. Blocks stand on lines of their own, paragraphs
     a blank line apart; list items are marked and indented; table cells are aligned.
     Null or empty pages have empty text. An input column ``text`` is replaced.
     """

@@ -11,6 +11,9 @@ PAGES = {
     "<head><title>t</title><p>Hello": "Hello",
     "<html><head>\n<meta charset=utf-8><noscript><p>no</p></noscript><style>p{}</style>\nHello <b>you</b>": "Hello you",
     "<!doctype html><title>t</title><h1>Top</h1>text": "Top\n\ntext",
+    "Let <math><semantics><mi>x</mi><annotation>no</annotation></semantics></math> be": "Let x be",
+    "<p>a <math><mfrac><mn>1</mn><mn>2</mn></mfrac><mi>x</mi></math>, <math display=block><mi>y</mi></math>so": "a 1 2 x,\ny\nso",
+    "<p>See <svg><title>no</title><defs><text>no</text></defs><path d='M0'/><text>Oil</text><text>Gas</text></svg> here": "See\nOil\nGas\nhere",
     "<ul><li>a<li>b<ol start=9><li>x<li>y</ol></ul>end": "- a\n- b\n\n  9. x\n  10. y\n\nend",
     "<table><tr><th>Name<th>Age<tr><td>Jo<td>7<tr><td colspan=2>long cell</table>": "Name      | Age\nJo        | 7\nlong cell |",
     "<table><tr><td><p>a<p>b</td><td>c</td></tr></table>": "a | c\n  |\nb |",
