@@ -16,6 +16,9 @@ from jobtrail.llm.common import ascii_lower, staged
 END = "\n"
 #: Weight rows shared by all hashed features, and the parts they are summed in.
 ROWS, PARTS = 1 << 13, 32
+#: A word is found within its class by choices among up to ``WIDTH`` branches. Their weights have
+#: rows of their own, for every feature at every choice.
+WIDTH, BRANCH_ROWS = 32, 1 << 16
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
@@ -40,13 +43,35 @@ class Vocabulary:
         self.rest = self.tokens - int(self.count.sum())
         self.rest_size = np.log10(self.rest + 0.5 * (self.distinct - len(self.count) + 1))
         self.size = np.log10(self.tokens + 0.5 * (self.distinct + 1))
-        inside = np.bincount(self.group, self.count, self.groups)
-        #: log10 probability of a word within its class; of class 0 it is added later.
-        self.within = np.append(np.log10(self.count / inside[self.group]), 0.0)
+        self.choices, self.branches, self.usual = _choices(self.group, self.count)
         self.base = np.append(np.log10(self.count + 0.5) - self.size, 0.0)
         self.group = np.append(self.group, 0)
 
 
+def _choices(group: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The way to every word within its class, the last choice first: number of the choice (-1 if
+    the class is too small to need it) and the branch taken. Then for every choice the log share
+    of its branches in the counts. Common words of a class lie together."""
+    order = np.argsort(group, kind="stable")
+    size = np.bincount(group, minlength=1)
+    place = np.empty(len(group), np.int64)
+    place[order] = np.arange(len(group)) - (np.cumsum(size) - size)[group[order]]
+    keys, branches, unit = [], [], 1
+    while unit < size.max():
+        keys.append(np.where(size[group] > unit, (group * len(group) + place // (unit * WIDTH)) * 64 + len(keys), -1))
+        branches.append(place // unit % WIDTH)
+        unit *= WIDTH
+    none = np.full((len(keys), 1), -1)  # words of class 0 are told apart by their counts
+    found, choice = np.unique(np.array(keys, np.int64).reshape(-1), return_inverse=True)
+    choice = (choice - int(found[:1].sum() == -1)).reshape(len(keys), len(group))
+    branch = np.array(branches, np.int64).reshape(choice.shape)
+    real = choice >= 0
+    mass = np.bincount((choice * WIDTH + branch)[real], np.broadcast_to(count, choice.shape)[real], (choice.max(initial=-1) + 1) * WIDTH)
+    usual = np.log(np.maximum(mass, 1e-30)).reshape(-1, WIDTH)
+    usual -= usual.max(axis=1, keepdims=True, initial=-1e9)
+    return np.append(choice, none, axis=1), np.append(branch, none + 1, axis=1), usual.astype(np.float32)
+
+
 def _word_groups(words: list[bytes], count: np.ndarray, alone: int, groups: int) -> np.ndarray:
     """Classes 1 to ``groups`` - 1: the ``alone`` first words have one each, the others are
     clustered by the letter pairs they are written with, which tells languages and word
@@ -73,27 +98,52 @@ def _word_groups(words: list[bytes], count: np.ndarray, alone: int, groups: int)
     return group
 
 
-def _features(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Weight rows of the tokens at places ``at``: one for every text, one for the word before, one
-    for the two words before, and one that skips the word before."""
+def _contexts(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Features of the tokens at places ``at``: the word before, the two words before, and the one
+    that is left when the word before is skipped."""
     one, two = ids[at - 1].astype(np.uint64), ids[at - 2].astype(np.uint64)
-    mix, m = np.uint64(0x9E3779B97F4A7C15), np.uint64(ROWS - 1)
-    spread = lambda x: (1 + ((x * mix) >> np.uint64(40)) % m).astype(np.int64)
     k = np.uint64(1 << 20)
-    return np.stack([np.zeros(len(at), np.int64), spread(one * k + np.uint64(1)), spread((one * k + two) * k + np.uint64(2)), spread(two * k + np.uint64(3))])
+    return np.stack([one * k + np.uint64(1), (one * k + two) * k + np.uint64(2), two * k + np.uint64(3)])
+
 
+def _rows(features: np.ndarray, rows: int) -> np.ndarray:
+    """Weight rows of hashed features. Row 0 is left for what holds in every context."""
+    return (1 + ((features * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(rows - 1)).astype(np.int64)
 
-def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    x = weights.take(rows[1], axis=0)
-    for r in rows[2:]:
+
+def _softmax(weights: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+    x = weights.take(rows[0], axis=0)
+    for r in rows[1:]:
         x += weights.take(r, axis=0)
-    x += weights[0]
+    x += start
     x -= x.max(axis=1, keepdims=True)
     np.exp(x, out=x)
     x /= x.sum(axis=1, keepdims=True)
     return x
 
 
+def _predictions(v: Vocabulary, weights: list[np.ndarray], ids: np.ndarray, where: np.ndarray) -> Iterator[tuple]:
+    """The choices that lead to the tokens at places ``where``, first that of the class: which
+    weights it uses, whose tokens it is for, their rows, the chance of every branch, the right one."""
+    features, words = _contexts(ids, where), ids[where]
+    rows = _rows(features, ROWS)
+    yield 0, np.arange(len(where)), rows, _softmax(weights[0], rows, weights[0][0]), v.group[words]
+    for choices, branches in zip(v.choices, v.branches):
+        of = np.flatnonzero(choices[words] >= 0)
+        if len(of):
+            choice = choices[words[of]]
+            rows = _rows(features[:, of] ^ (choice.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F), BRANCH_ROWS)
+            yield 1, of, rows, _softmax(weights[1], rows, v.usual[choice]), branches[words[of]]
+
+
+def _log_chances(v: Vocabulary, weights: list[np.ndarray], ids: np.ndarray, where: np.ndarray) -> np.ndarray:
+    """log10 probability of the tokens at places ``where``; of class 0, that of the class."""
+    logs = np.zeros(len(where))
+    for _, of, _, chance, right in _predictions(v, weights, ids, where):
+        logs[of] += np.log10(chance[np.arange(len(of)), right] + 1e-30)
+    return logs
+
+
 def _encoded(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
     """Texts in groups of some 50,000 tokens: word places with two starts before every text,
     which of them are tokens, the text each belongs to, and the words of class 0."""
@@ -119,37 +169,60 @@ def _encoded(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple[np.ndar
         yield done()
 
 
-def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 4096) -> np.ndarray:
-    """Class weights from one pass over all training texts.
-
-    Every task takes gradient steps over its own texts. Its weights are then averaged with
-    the others', each row weighted by how often the task used it.
+def _sums(rows: np.ndarray, miss: np.ndarray, few: int = 32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct numbers in ``rows``, how often each occurs, and the sum of ``miss`` over the
+    tokens it occurs for. Adds the n-th token of all rows at once, and what is over ``few``
+    tokens row by row; ``np.add.reduceat`` takes several times as long."""
+    flat = rows.ravel()
+    order = np.argsort(flat, kind="stable")
+    flat, order = flat[order], order % len(miss)
+    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    times = np.diff(np.append(first, len(flat)))
+    by = np.argsort(-times, kind="stable")
+    first, times = first[by], times[by]
+    step = miss.take(order[first], axis=0)
+    for n in range(1, few):
+        more = np.searchsorted(-times, -n)
+        if not more:
+            break
+        step[:more] += miss.take(order[first[:more] + n], axis=0)
+    for i in range(np.searchsorted(-times, -few)):
+        step[i] += miss.take(order[first[i] + few : first[i] + times[i]], axis=0).sum(axis=0)
+    return flat[first], times, step
+
+
+def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 4096) -> list[np.ndarray]:
+    """Weights of the classes, and of the branches within them, from one pass over all training texts.
+
+    Every task takes gradient steps over its own texts; those of the branches see only the
+    right class. Its weights are then averaged with the others', each row weighted by how
+    often the task used it.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shapes = [(ROWS, vocabulary.groups), (BRANCH_ROWS, WIDTH)]
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v = sent.value
-        weights = np.zeros((ROWS, v.groups), np.float32)
-        power, used = np.full((ROWS, v.groups), 1e-2, np.float32), np.zeros(ROWS)
-        for rows in batches:
-            for ids, tokens, _, _ in _encoded(rows["text"], v):
+        weights = [np.zeros(s, np.float32) for s in shapes]
+        power, used = [np.full(s, 1e-2, np.float32) for s in shapes], [np.zeros(s[0]) for s in shapes]
+        for texts in batches:
+            for ids, tokens, _, _ in _encoded(texts["text"], v):
                 for at in range(0, len(tokens), batch):
-                    where = tokens[at : at + batch]
-                    features = _features(ids, where)
-                    miss = _softmax(weights, features)
-                    miss[np.arange(len(where)), v.group[ids[where]]] -= 1
-                    flat = features[1:].ravel()
-                    order = np.argsort(flat, kind="stable")
-                    flat = flat[order]
-                    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-                    row = flat[first]
-                    step = np.add.reduceat(miss.take(order % len(where), axis=0), first, axis=0)
-                    row, step = np.append(0, row), np.concatenate([miss.sum(axis=0)[None], step])
-                    power[row] += step * step
-                    weights[row] -= rate * step / np.sqrt(power[row])
-                    used += np.bincount(features.ravel(), minlength=ROWS)
-        share = (weights * used[:, None]).astype(np.float32).reshape(PARTS, -1)
-        yield pd.DataFrame({"part": range(PARTS), "used": [x.tobytes() for x in used.reshape(PARTS, -1)], "sum": [x.tobytes() for x in share]})
+                    for k, of, rows, miss, right in _predictions(v, weights, ids, tokens[at : at + batch]):
+                        miss[np.arange(len(of)), right] -= 1
+                        row, times, step = _sums(rows, miss)
+                        if k == 0:
+                            row, times, step = np.append(0, row), np.append(len(of), times), np.concatenate([miss.sum(axis=0)[None], step])
+                        now = power[k].take(row, axis=0)
+                        now += step * step
+                        power[k][row] = now
+                        step *= np.float32(rate)
+                        step /= np.sqrt(now, out=now)
+                        weights[k][row] -= step
+                        used[k][row] += times
+        for k in (0, 1):
+            share = (weights[k] * used[k][:, None]).astype(np.float32).reshape(PARTS, -1)
+            yield pd.DataFrame({"part": range(k * PARTS, (k + 1) * PARTS), "used": [x.tobytes() for x in used[k].reshape(PARTS, -1)], "sum": [x.tobytes() for x in share]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, list] = {}
@@ -161,11 +234,11 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 40
 
     layout = "part int, used binary, sum binary"
     shares = docs.select("text").mapInPandas(learn, layout).repartition(PARTS, "part").mapInPandas(add, layout)
-    weights = np.zeros((PARTS, ROWS // PARTS, vocabulary.groups), np.float32)
+    weights = [np.zeros((PARTS, s[0] // PARTS, s[1]), np.float32) for s in shapes]
     for r in shares.collect():  # the size of the model, whatever the corpus
         used = np.frombuffer(r["used"])[:, None]
-        weights[r["part"]] = np.frombuffer(r["sum"]).reshape(len(used), -1) / np.maximum(used, 1)
-    return weights.reshape(ROWS, -1)
+        weights[r["part"] // PARTS][r["part"] % PARTS] = np.frombuffer(r["sum"]).reshape(len(used), -1) / np.maximum(used, 1)
+    return [w.reshape(s) for w, s in zip(weights, shapes)]
 
 
 def score_documents(
@@ -175,8 +248,10 @@ def score_documents(
 
     Tokens are runs of non-blank characters, A-Z lower-cased, and one end per text. The
     probability of a token is that of its class, given the two tokens before it, times
-    its share in the class. Classes follow from a softmax over hashed n-gram and skip
-    features. Returns the columns of ``docs`` but ``text``, and
+    that of the token within the class, given the same two. Both follow from softmaxes over
+    hashed n-gram and skip features; within a class there is one for each choice among up to
+    32 branches. The words of class 0, all that are not among the ``frequent`` commonest,
+    have their share in its counts. Returns the columns of ``docs`` but ``text``, and
 
     - ``n_tokens``, and ``n_known``, those that occur in the training texts
     - ``train_tokens``: tokens in the training texts
@@ -207,8 +282,7 @@ def score_documents(
             base += np.bincount(owner, v.base[ids[tokens]], len(n))
             for at in range(0, len(tokens), 8192):
                 where, whose = tokens[at : at + 8192], owner[at : at + 8192]
-                p = _softmax(weights, _features(ids, where))[np.arange(len(where)), v.group[ids[where]]]
-                model += np.bincount(whose, np.log10(p + 1e-30) + v.within[ids[where]], len(n))
+                model += np.bincount(whose, _log_chances(v, weights, ids, where), len(n))
             for i, words in rare:
                 rares[i] = words
         out["n"], out["base"], out["model"], out["rare"] = n, base, model, rares

@@ -49,6 +49,37 @@ def test_probabilities_of_the_next_token_sum_to_one(spark):
     assert len(got) == 5 and all(r.score < 0 for r in got.values())
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    rng = random.Random(3)
+    pairs = [(f"a{i}", f"b{i}") for i in range(40)]
+    train = spark.createDataFrame([(" ".join(" ".join(rng.choice(pairs)) for _ in range(50)),) for _ in range(800)], "text string")
+    docs = spark.createDataFrame([("right", "a3 b3 a17 b17"), ("wrong", "a3 b17 a17 b3")], "word string, text string")
+    got = {r.word: r for r in lm_score.score_documents(docs, train.coalesce(1), alone=0, groups=2).collect()}
+    assert math.isclose(got["right"].base_score, got["wrong"].base_score)
+    assert got["right"].score > got["wrong"].score + 1
+
+
+def test_chances_of_all_words_after_the_same_two_sum_to_one():
+    rng = np.random.default_rng(4)
+    count = np.sort(rng.integers(1, 1000, 1500))[::-1]
+    group = np.append([1, 2], rng.choice([3, 4, 4, 4, 4, 4, 4, 4, 4], 1498))
+    group[100:110] = 5
+    words = lm_score.Vocabulary({b"%d" % i: i for i in range(1500)}, count, group, 6, int(count.sum()) + 50, 1600)
+    weights = [rng.normal(size=s).astype(np.float32) for s in ((lm_score.ROWS, 6), (lm_score.BRANCH_ROWS, lm_score.WIDTH))]
+    ids = np.stack([np.full(1501, 7), np.full(1501, 900), np.arange(1501)], axis=1).ravel()  # 1500: any other word
+    logs = lm_score._log_chances(words, weights, ids, np.arange(2, len(ids), 3))
+    assert math.isclose((10**logs).sum(), 1, rel_tol=1e-4)
+
+
+def test_sums_of_steps():
+    rng = np.random.default_rng(5)
+    rows, miss = rng.zipf(1.5, (3, 400)) % 50, rng.random((400, 4)).astype(np.float32)
+    want = np.zeros((50, 4))
+    np.add.at(want, rows.ravel(), np.tile(miss, (3, 1)))
+    row, times, got = lm_score._sums(rows, miss)
+    assert np.allclose(got, want[row], rtol=1e-4) and (times == np.bincount(rows.ravel())[row]).all() and times.sum() == 1200
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
