@@ -95,6 +95,11 @@ def contamination(
     compared one by one. Documents stay where they are: only confirmed places are
     shuffled.
     """
+    return _contaminated_versions(docs, benchmark, length, min_share, most).drop("version")
+
+
+def _contaminated_versions(docs: DataFrame, benchmark: DataFrame, length: int, min_share: float, most: int = 200_000) -> DataFrame:
+    """``contamination`` with ``version``, the hash of the text, which tells rows of one ``doc_id`` apart."""
     windows = staged(benchmark_windows(benchmark, length), "benchmark-windows")
     sizes = windows.select(F.least(F.size("window"), F.lit(SHINGLE)).alias("n")).distinct()
     spans = []
@@ -123,6 +128,7 @@ def contamination(
     n_hit = F.coalesce("n_hit", F.lit(0))
     return counts.join(hits, same, "left").select(
         "doc_id",
+        "version",
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -149,6 +155,9 @@ def _covered(spans: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 13, min_share: float = 0.05) -> DataFrame:
-    """``docs`` without the contaminated documents. Rows without ``doc_id`` stay."""
-    found = contamination(docs.select("doc_id", "text"), benchmark, length, min_share)
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the contaminated documents. Rows without ``doc_id`` stay, and so does a
+    clean text under the ``doc_id`` of a contaminated one."""
+    found = _contaminated_versions(docs.select("doc_id", "text"), benchmark, length, min_share)
+    hit = found.where("contaminated").select(F.col("doc_id").alias("hit_id"), F.col("version").alias("hit_version")).distinct()
+    same = (docs["doc_id"] == hit["hit_id"]) & (F.xxhash64(docs["text"]) == hit["hit_version"])
+    return docs.join(hit, same, "left_anti")

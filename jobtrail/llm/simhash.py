@@ -186,20 +186,36 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     documents back to their groups is a join of two stored tables that adaptive execution
     can split.
     """
+    return _grouped_versions(docs, shingle, max_distance).drop("version")
+
+
+def _grouped_versions(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
+    """``near_duplicate_groups`` with ``version``, the hash of the text. Rows that share a
+    ``doc_id`` but not their text can be in different groups, so nodes are named by fingerprint."""
     prints = staged(
-        docs.where(F.col("doc_id").isNotNull()).select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")),
+        docs.where(F.col("doc_id").isNotNull()).select(
+            "doc_id", F.xxhash64("text").alias("version"), fingerprint(F.col("text"), shingle).alias("fp")
+        ),
         "fingerprints",
     )
-    nodes = staged(prints.groupBy("fp").agg(F.min("doc_id").cast("long").alias("node")), "distinct-fingerprints")
-    links = near_fingerprints(nodes, max_distance)
-    groups = connected_components(links, nodes).withColumnRenamed("component", "component_id")
-    named = staged(nodes.join(groups, "node").select("fp", "component_id"), "fingerprint-groups")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    nodes = staged(
+        prints.groupBy("fp").agg(F.min("doc_id").cast("long").alias("least")).withColumn("node", F.col("fp")),
+        "distinct-fingerprints",
+    )
+    groups = staged(
+        nodes.join(connected_components(near_fingerprints(nodes, max_distance), nodes), "node").select("fp", "least", "component"),
+        "fingerprint-components",
+    )
+    least = staged(groups.groupBy("component").agg(F.min("least").alias("component_id")), "least-of-components")
+    named = staged(groups.join(least, "component").select("fp", "component_id"), "fingerprint-groups")
+    return prints.join(named, "fp").select("doc_id", "version", "fp", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` without the documents that have a near duplicate of smaller ``doc_id`` in
-    their group, so one document of each group stays. Rows without ``doc_id`` stay too."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle, max_distance)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+    their group, so one document of each group stays. Rows without ``doc_id`` stay too, and
+    so does another text under the ``doc_id`` of one that goes."""
+    groups = _grouped_versions(docs.select("doc_id", "text"), shingle, max_distance)
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("later_id"), F.col("version").alias("later_version"))
+    same = (docs["doc_id"] == later["later_id"]) & (F.xxhash64(docs["text"]) == later["later_version"])
+    return docs.join(later, same, "left_anti")

@@ -63,3 +63,5 @@ def test_empty_tables_and_the_filter(spark):
     items = spark.createDataFrame([(1, "two three")], "item_id long, text string")
     kept = decontaminate.without_contaminated(table, items)
     assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == {None, 2}
+    both = spark.createDataFrame([(1, "one two three"), (1, "a clean text"), (1, None)], "doc_id long, text string")
+    assert {r.text for r in decontaminate.without_contaminated(both, items).collect()} == {"a clean text", None}

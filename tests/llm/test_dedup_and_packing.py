@@ -109,6 +109,14 @@ def test_near_duplicate_groups(spark):
     assert simhash.near_duplicate_groups(docs_of(spark, [])).count() == 0
 
 
+def test_another_text_of_a_removed_id_stays(spark):
+    words = [str(n * 7919) for n in range(3000)]
+    near = " ".join([*words[:1500], "changed", *words[1501:]])
+    docs = docs_of(spark, [(3, " ".join(words)), (5, near), (5, "a text of its own"), (7, " ".join(words)), (7, "one more text")])
+    kept = sorted((r.doc_id, r.text[:4]) for r in simhash.one_per_group(docs).collect())
+    assert kept == [(3, "0 79"), (5, "a te"), (7, "one ")]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     import os
