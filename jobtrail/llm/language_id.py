@@ -100,14 +100,15 @@ def train(
 
     ``docs`` has ``text, lang``; rows without either, or without a letter, teach nothing.
     Inverse document frequencies come from all of them. Weights are fitted on about
-    ``per_label`` texts of each label (all if there are fewer), chosen by a hash of the
-    text: in each of ``rounds``, ``trainers`` tasks run follow-the-regularised-leader
+    ``per_label`` different texts of each label (all if there are fewer), chosen by a hash of
+    the text, and copies of a text count once: in each of ``rounds``, ``trainers`` tasks run follow-the-regularised-leader
     updates with elastic-net penalties (``l1``, ``l2``) over their share, and their
     accumulators are averaged. A fifth of the chosen texts is kept out of that and sets the temperature that
     makes the probabilities honest. Labels are assumed to be few, as languages are.
     """
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    texts = docs.select("lang", F.xxhash64("text").alias("version")).distinct()
+    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     labels = sorted(sizes)
     if not labels:
         return LanguageModel([], np.zeros((FEATURES, 0)))
@@ -118,7 +119,7 @@ def train(
     sample = staged(
         docs.where(draw < share[F.col("lang")]).select(
             "text", "lang", (F.pmod(F.xxhash64(F.lit(4), "text"), F.lit(5)) == 0).alias("tunes")
-        ),
+        ).distinct(),
         "language-sample",
     )
     size, place = len(labels), {k: i for i, k in enumerate(labels)}

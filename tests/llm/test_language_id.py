@@ -40,3 +40,11 @@ def test_long_and_short_texts_have_the_same_features():
     short = language_id.ngram_features("Ab1 é" * 20)
     assert (language_id.ngram_features("Ab1 é" * 100)[:20] == short[:20]).all()
     assert len(language_id.ngram_features("")) == 0 and len(language_id.ngram_features("a")) == 1
+
+
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    rows = [("the same words", "en")] * 300 + [(f"other words {i}", "en") for i in range(20)] + [("des mots", "fr")]
+    stored, staged = {}, language_id.staged
+    monkeypatch.setattr(language_id, "staged", lambda df, name: stored.setdefault(name, staged(df, name)))
+    language_id.train(spark.createDataFrame(rows, "text string, lang string"), rounds=1, trainers=1)
+    assert stored["language-sample"].count() == 22
