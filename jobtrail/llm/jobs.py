@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.llm import (
+    byte_pairs,
     chat,
     decontaminate,
     html_text,
+    infill,
     language_id,
     line_dedup,
     lm_score,
@@ -131,3 +133,31 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The visible text of all ``pages``."""
     return html_text.extract_text(read_table(spark, base_dir, "pages"))
+
+
+def infill_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ``documents`` rearranged for filling in a middle, then read back: per document where it
+    was cut, and the SHA-256 of what was written and of the text restored from it."""
+    out = infill.fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return out.select(
+        "doc_id",
+        F.col("lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ``documents`` encoded with a byte-level BPE vocabulary and decoded again: per document the
+    number of ids, their SHA-256 and that of the decoded text."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    out = byte_pairs.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    return out.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
