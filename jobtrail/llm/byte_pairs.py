@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -28,10 +29,9 @@ class Vocabulary:
     """Pieces, merges and special strings of a tokenizer file."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        setup = json.loads(self.tokenizer.to_str())
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            setup = json.load(file)
         model, before = setup["model"], setup["pre_tokenizer"] or {}
         byte_level = before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
         if model["type"] != "BPE" or not byte_level or setup["normalizer"] or setup["post_processor"]:
@@ -62,7 +62,14 @@ class Vocabulary:
     def words(self, text: str) -> list[str]:
         if SETTLED.fullmatch(text):
             return self.find_words(text)
-        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return [text[a:b] for _, (a, b) in self.cut_any(text)]
+
+    @cached_property
+    def cut_any(self):
+        """The tokenizers library's own way to cut a text, which is slower."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path).pre_tokenizer.pre_tokenize_str
 
     def merge(self, word: str) -> list[int]:
         """Ids of a word: the earliest merge first, the leftmost of equals."""
@@ -220,6 +227,21 @@ def encoder(vocabulary: Vocabulary, lexicon: Lexicon, most: int = 500_000):
     return encode
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(path: str) -> Vocabulary:
+    """Read once in each Python worker, which serves many tasks."""
+    return Vocabulary(path)
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(vocabulary_path: str, lexicon_name: str):
+    """The encoder of a Python worker: what it has learned serves its later tasks as well."""
+    path = SparkFiles.get(lexicon_name)
+    # A line end follows the numbers of the file.
+    flat = np.memmap(path, "<i8", "r", shape=(os.path.getsize(path) // 8,))
+    return encoder(_vocabulary(vocabulary_path), Lexicon(flat))
+
+
 def encode(docs: DataFrame, vocabulary_path: str, rarity: int = 200_000) -> DataFrame:
     """``docs`` with ``ids``: the ids of ``text`` as little-endian unsigned 32-bit numbers.
 
@@ -231,8 +253,7 @@ def encode(docs: DataFrame, vocabulary_path: str, rarity: int = 200_000) -> Data
     lexicon_name = publish_lexicon(docs, vocabulary_path, rarity)
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lexicon = Lexicon(np.memmap(SparkFiles.get(lexicon_name), "<i8", "r", shape=_whole_numbers(lexicon_name)))
-        to_ids = encoder(Vocabulary(vocabulary_path), lexicon)
+        to_ids = _worker_encoder(vocabulary_path, lexicon_name)
         for batch in batches:
             texts = [text or "" for text in batch]
             groups = (to_ids(texts[at : at + 100]) for at in range(0, len(texts), 100))
@@ -243,11 +264,6 @@ def encode(docs: DataFrame, vocabulary_path: str, rarity: int = 200_000) -> Data
     return replace_columns(rows, "row", {"ids": F.col("new")})
 
 
-def _whole_numbers(name: str) -> tuple[int]:
-    """How many 64-bit numbers a published file holds; a line end follows them."""
-    return (os.path.getsize(SparkFiles.get(name)) // 8,)
-
-
 def join_pieces(pieces: dict[int, bytes], ids: Iterable[int]) -> str:
     """The text of ``ids``. Bytes that are not UTF-8 become replacement characters."""
     return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
@@ -258,7 +274,7 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     that the vocabulary lacks raises an error."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Vocabulary(vocabulary_path).pieces
+        pieces = _vocabulary(vocabulary_path).pieces
         for batch in batches:
             rows = (None if b is None else join_pieces(pieces, np.frombuffer(b, "<u4").tolist()) for b in batch)
             yield pd.Series(list(rows), dtype=object)
