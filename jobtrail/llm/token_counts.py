@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,7 +26,9 @@ class PrefixTrie:
     when its node is made, for all parts that begin with it."""
 
     def __init__(self, scores: dict[bytes, float], most: int = 1_500_000):
-        self.scores, self.longest, self.most = scores, max(map(len, scores), default=1), most
+        # Every end of a piece, with its score if it is a piece itself.
+        self.tails = {piece[i:]: None for piece in scores for i in range(1, len(piece))} | scores
+        self.most = most
         self.clear()
 
     def clear(self) -> None:
@@ -36,16 +39,16 @@ class PrefixTrie:
     def count(self, part: bytes) -> int:
         """Number of pieces of the best segmentation: highest score, then fewest pieces. A byte
         that no piece covers is a piece of its own."""
-        node, path, scores = 0, [(0.0, 0)], self.scores
+        node, path, tails = 0, [(0.0, 0)], self.tails
         for end in range(1, len(part) + 1):
             key = node << 8 | part[end - 1]
             node = self.child.get(key, 0)
             if not node:
-                ways = [
-                    (path[a][0] + scores[piece], path[a][1] - 1)
-                    for a in range(max(0, end - self.longest), end)
-                    if (piece := part[a:end]) in scores
-                ]
+                ways, start = [], end - 1
+                while start >= 0 and (tail := part[start:end]) in tails:
+                    if (score := tails[tail]) is not None:
+                        ways.append((path[start][0] + score, path[start][1] - 1))
+                    start -= 1
                 self.best.append(max(ways, default=(path[-1][0] - 100.0, path[-1][1] - 1)))
                 node = self.child[key] = len(self.best) - 1
             path.append(self.best[node])
@@ -61,17 +64,23 @@ class PrefixTrie:
         return n
 
 
+@lru_cache(maxsize=1)
+def _worker_trie(vocabulary_path: str) -> PrefixTrie:
+    """The trie of a Python worker, which grows from task to task."""
+    return PrefixTrie(read_scores(vocabulary_path))
+
+
 def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``docs`` with ``n_tokens``, the number of vocabulary pieces in the best segmentation of
     ``text`` by the sum of piece scores.
 
     A text is cut before every space, and no piece reaches across a cut. Null or empty text
-    has no tokens. An input column ``n_tokens`` is replaced. The vocabulary file must be
-    readable by every executor.
+    has no tokens. Repeated rows stay, an empty table stays empty, and an input column
+    ``n_tokens`` is replaced. The vocabulary file must be readable by every executor.
     """
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        trie = PrefixTrie(read_scores(vocabulary_path))
+        trie = _worker_trie(vocabulary_path)
         for texts in batches:
             out = []
             for text in texts:
