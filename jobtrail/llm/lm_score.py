@@ -191,7 +191,7 @@ def _sums(rows: np.ndarray, miss: np.ndarray, few: int = 32) -> tuple[np.ndarray
     return flat[first], times, step
 
 
-def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 4096) -> list[np.ndarray]:
+def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 16384) -> list[np.ndarray]:
     """Weights of the classes, and of the branches within them, from one pass over all training texts.
 
     Every task takes gradient steps over its own texts; those of the branches see only the
@@ -218,7 +218,7 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 40
                         power[k][row] = now
                         step *= np.float32(rate)
                         step /= np.sqrt(now, out=now)
-                        weights[k][row] -= step
+                        weights[k][row] = weights[k].take(row, axis=0) - step
                         used[k][row] += times
         for k in (0, 1):
             share = (weights[k] * used[k][:, None]).astype(np.float32).reshape(PARTS, -1)
