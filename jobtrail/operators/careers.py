@@ -266,18 +266,24 @@ def employment_by_month(
     lo_idx = first_month_end.year * 12 + first_month_end.month - 1
     hi_idx = last_month_end.year * 12 + last_month_end.month - 1
 
+    # The dates of a job are parsed once here; ``covered`` mentions them many times.
+    spans = F.transform(
+        HIST,
+        lambda j: F.struct(start_date(j).alias("start"), end_date(j).alias("end"), j["toDate"].isNull().alias("open")),
+    )
+
     def covered(j: Column) -> Column:
-        s, e = start_date(j), end_date(j)
+        s, e = j["start"], j["end"]
         first = _month_index(s)  # month end of the start month is on or after the start
-        last = F.when(j["toDate"].isNull(), F.lit(hi_idx)).otherwise(
+        last = F.when(j["open"], F.lit(hi_idx)).otherwise(
             F.when(F.last_day(e) == e, _month_index(e)).otherwise(_month_index(e) - 1)
         )
         lo = F.greatest(first, F.lit(lo_idx))
         hi = F.least(last, F.lit(hi_idx))
-        valid = s.isNotNull() & (j["toDate"].isNull() | e.isNotNull()) & (lo <= hi)
+        valid = s.isNotNull() & (j["open"] | e.isNotNull()) & (lo <= hi)
         return F.when(valid, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
-    months = F.array_distinct(F.flatten(F.transform(F.col(HIST), covered)))
+    months = F.array_distinct(F.flatten(F.transform(spans, covered)))
     counts = (
         profiles.select(F.explode(months).alias("m"))
         .groupBy("m")

@@ -169,13 +169,13 @@ WHERE group_size >= 2
 """
 
 
-def _fold_title(titles: pd.Series) -> pd.Series:
-    def fold(t):
-        if t is None:
-            return None
-        return " ".join(unicodedata.normalize("NFC", t).split()).lower()
+def folded(title: str | None) -> str | None:
+    """``title`` in Unicode NFC and lower case, without outer white space and with single spaces."""
+    return None if title is None else " ".join(unicodedata.normalize("NFC", title).split()).lower()
+
 
-    return titles.map(fold)
+def _fold_title(titles: pd.Series) -> pd.Series:
+    return titles.map(folded)
 
 
 fold_title = F.pandas_udf(_fold_title, T.StringType())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtrail.schema import PROFILE_SCHEMA, QUARANTINE_SCHEMA
 from jobtrail.operators import (
     approx,
+    career_paths,
     careers,
     change_effects,
     changes,
@@ -24,6 +25,8 @@ from jobtrail.operators import (
     quality,
     rankings,
     salaries,
+    survival,
+    title_spelling,
 )
 from jobtrail.plans import erasure, exports, ingest, report
 from jobtrail.sources import lines as line_parsing
@@ -470,3 +473,18 @@ def erase_deleted_people(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = [read(spark, base_dir) for read in (read_profiles, read_changes, read_lines)]
     erasure.erase_deleted_people(*tables, path)
     return spark.read.parquet(f"{path}/erasure_log.parquet")
+
+
+def job_survival_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each title's jobs still held after each month."""
+    return survival.job_survival_by_title(read_profiles(spark, base_dir))
+
+
+def frequent_career_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title sequences that many people followed."""
+    return career_paths.frequent_career_paths(read_profiles(spark, base_dir))
+
+
+def misspelled_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rare titles within two edits of a much more common one."""
+    return title_spelling.misspelled_titles(read_profiles(spark, base_dir))

@@ -38,3 +38,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     reads it back, so iterative jobs keep short plans and survive lost executors."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a costly result is read more than once: a lost executor then costs a
+    reread, and the table's measured size guides later joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
