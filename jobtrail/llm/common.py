@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.workspace import scratch_path
+from jobtrail.workspace import stored
+
+#: Write a DataFrame to the shared checkpoint folder and read it back.
+staged = stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -21,17 +24,6 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Used where a costly result is read more than once: a lost executor then costs a
-    reread, and the table's measured size guides later joins.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def replace_columns(df: DataFrame, row: str, new: dict[str, Column]) -> DataFrame:
     """The fields of struct column ``row`` followed by ``new``; a new column takes the
     place of a field of the same name."""
