@@ -48,7 +48,8 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
-    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    # Stored for the same reason as above.
+    low = cut_lineage(e.groupBy("hi").agg(F.min("lo").alias("m")))
     joined = e.join(low, "hi")
     to_min = joined.select(F.col("lo").alias("hi"), F.col("m").alias("lo")).where(
         F.col("hi") != F.col("lo")
@@ -257,9 +258,10 @@ def coworker_components(profiles: DataFrame) -> DataFrame:
     )
     # A chain links all its members; a star from each member to the chain's smallest
     # member keeps exactly those links while dropping the chain nodes.
-    chains_of_two = members.groupBy("chain").agg(
-        F.min("id").alias("_lead"), F.count(F.lit(1)).alias("_n")
-    ).where(F.col("_n") >= 2)
+    # Stored, so that the join can split the members of a very long chain.
+    chains_of_two = cut_lineage(
+        members.groupBy("chain").agg(F.min("id").alias("_lead"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    )
     links = members.join(chains_of_two, "chain").select("id", "_lead")
     edges = links.select(F.col("id").alias("src"), F.col("_lead").alias("dst"))
     people = connected_components(edges, links.select(F.col("id").alias("node"))).select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.dates import strict_date
 from jobtrail.operators.history import flatten_job_history
-from jobtrail.workspace import cut_lineage
+from jobtrail.operators.quality import fold_title
+from jobtrail.workspace import cut_lineage, stored
 
 
 def id_byte_sum(id_col: Column) -> Column:
@@ -42,9 +44,14 @@ def is_test_person(id_col: Column) -> Column:
 HASHED_FEATURES = 1 << 18
 
 
-def category(col: str) -> Column:
-    """A text category as a non-empty label: missing values form their own category."""
-    return F.when(F.col(col).isNull(), F.lit("missing")).otherwise(F.concat(F.lit("v:"), F.col(col)))
+#: Choices for how strongly the job end model holds its weights down.
+PENALTIES = (0.001, 0.005)
+
+
+def category(col: str | Column) -> Column:
+    """A category as a non-empty label: missing values form their own category."""
+    value = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(F.concat(F.lit("v:"), value.cast("string")), F.lit("missing"))
 
 
 def _hashed(inputs: list[str], categorical: list[str]) -> FeatureHasher:
@@ -97,7 +104,12 @@ def salary_model(profiles: DataFrame, reg: float = 0.1) -> DataFrame:
 def job_end_model(profiles: DataFrame, horizon_days: int = 730) -> DataFrame:
     """Learn the chance that a job ends within ``horizon_days`` of its start from title,
     location, pay and start date (logistic regression), and score the held-out people's
-    jobs: ``id, title, location, salary, start, ended, probability``."""
+    jobs: ``id, title, location, salary, start, ended, probability``.
+
+    Titles and towns are folded first, so that spellings share what is learned. How strongly
+    weights are held down, which decides whether a title that tells nothing is ignored, is
+    the choice that ranks the jobs of a fifth of the training people best.
+    """
     jobs = flatten_job_history(profiles).select(
         "id",
         "title",
@@ -110,10 +122,9 @@ def job_end_model(profiles: DataFrame, horizon_days: int = 730) -> DataFrame:
     jobs = jobs.where(F.col("toDate").isNull() | F.col("end").isNotNull())
     # The outcome horizon is judged against the latest start in the data (one value).
     as_of = jobs.agg(F.max("start")).first()[0]
-    jobs = jobs.withColumn("_as_of", F.lit(as_of).cast("date"))
     days = F.datediff("end", "start")
     ended_early = F.coalesce(days <= horizon_days, F.lit(False))
-    horizon_passed = F.date_add("start", horizon_days) <= F.col("_as_of")
+    horizon_passed = F.date_add("start", horizon_days) <= F.lit(as_of)
     # Of recent jobs only those that ended early would be known, so they teach nothing.
     examples = jobs.where(horizon_passed & F.coalesce(days >= 0, F.lit(True))).select(
         "id",
@@ -123,21 +134,27 @@ def job_end_model(profiles: DataFrame, horizon_days: int = 730) -> DataFrame:
         "start",
         F.when(ended_early, 1.0).otherwise(0.0).alias("ended"),
         F.log1p(F.greatest(F.coalesce(F.col("salary"), F.lit(0)), F.lit(0)).cast("double")).alias("log_pay"),
-        F.col("salary").isNull().cast("double").alias("pay_missing"),
         (F.year("start") + (F.month("start") - 1) / 12.0).alias("start_t"),
         is_test_person(F.col("id")).alias("_test"),
-        category("title").alias("title_cat"),
-        category("location").alias("location_cat"),
+        (F.pmod(F.xxhash64("id"), F.lit(5)) == 0).alias("_tune"),
+        category(fold_title("title")).alias("title_cat"),
+        category(fold_title("location")).alias("location_cat"),
+        category(F.floor(F.col("salary") / 10_000)).alias("pay_band"),
+        category(F.year("start")).alias("start_year"),
     )
-    stages = [
-        _hashed(
-            ["title_cat", "location_cat", "log_pay", "pay_missing", "start_t"],
-            ["title_cat", "location_cat"],
-        ),
-        LogisticRegression(featuresCol="features", labelCol="ended", regParam=0.01, maxIter=50),
-    ]
-    model = Pipeline(stages=stages).fit(examples.where(~F.col("_test")))
-    scored = model.transform(examples.where(F.col("_test")))
+    examples = stored(examples, "job-ends")
+    training, categories = examples.where(~F.col("_test")), ["title_cat", "location_cat", "pay_band", "start_year"]
+
+    def fit(rows: DataFrame, penalty: float):
+        learner = LogisticRegression(
+            featuresCol="features", labelCol="ended", regParam=penalty, elasticNetParam=1.0, maxIter=15
+        )
+        return Pipeline(stages=[_hashed([*categories, "log_pay", "start_t"], categories), learner]).fit(rows)
+
+    rank = BinaryClassificationEvaluator(labelCol="ended")
+    others, tuning = training.where(~F.col("_tune")), training.where(F.col("_tune"))
+    penalty = max(PENALTIES, key=lambda p: rank.evaluate(fit(others, p).transform(tuning)))
+    scored = fit(training, penalty).transform(examples.where(F.col("_test")))
     return scored.select(
         "id", "title", "location", "salary", "start", "ended",
         vector_to_array("probability")[1].alias("probability"),

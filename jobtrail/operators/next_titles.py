@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions.jobs import sorted_dated_jobs
 from jobtrail.operators.careers import HIST, consecutive_moves
 from jobtrail.operators.history import JOBS_CTE_SQL
+from jobtrail.workspace import stored
 
 
 def next_title_suggestions(profiles: DataFrame, count: int = 3) -> DataFrame:
@@ -16,7 +17,8 @@ def next_title_suggestions(profiles: DataFrame, count: int = 3) -> DataFrame:
 
     Titles the person already held are left out; ties go by title. Someone who held n titles
     needs no more than the first n + ``count`` targets of a title, so each title carries a list
-    as long as its holders need, and people are joined to titles, never to single moves.
+    as long as its holders need, and people are joined to titles, never to single moves. The lists
+    are stored first, so that the join can split the people of a very common title.
     """
     titles = F.transform(F.col(HIST), lambda j: j["title"])
     people = (
@@ -46,7 +48,7 @@ def next_title_suggestions(profiles: DataFrame, count: int = 3) -> DataFrame:
     )
     fresh = F.filter("targets", lambda t: ~F.array_contains("held", t["title"]))
     return (
-        people.join(targets, "latest_title")
+        people.join(stored(targets, "next-titles"), "latest_title")
         .select("id", "latest_title", F.posexplode(F.slice(fresh, 1, count)).alias("place", "target"))
         .select("id", "latest_title", (F.col("place") + 1).alias("position"), "target.title", "target.moves")
     )

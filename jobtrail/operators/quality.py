@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from jobtrail.functions.dates import end_date, start_date
 from jobtrail.operators.history import flatten_job_history
+from jobtrail.workspace import stored
 
 HIST = "profile.jobHistory"
 
@@ -140,7 +141,7 @@ def duplicate_profiles(profiles: DataFrame) -> DataFrame:
     The content key is the names plus the sorted history. Groups are found with an
     aggregation keyed by a 64-bit hash of that key and the key itself (partial
     aggregation, so one huge group of copies costs no single task its rows); the group
-    facts are joined back on the same key.
+    facts are stored and joined back on the same key, a join that can split such a group.
     """
     key = F.struct(
         F.col("profile.firstName").alias("f"),
@@ -155,7 +156,7 @@ def duplicate_profiles(profiles: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("group_id"), F.count_distinct("id").alias("group_size"))
         .where(F.col("group_size") >= 2)
     )
-    return keyed.join(groups, ["_h", "_k"]).select("id", "group_id", "group_size")
+    return keyed.join(stored(groups, "profile-groups"), ["_h", "_k"]).select("id", "group_id", "group_size")
 
 
 DUPLICATE_PROFILES_SQL = """

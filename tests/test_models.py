@@ -1,10 +1,14 @@
 """Model quality on held-out people."""
 
 import math
+import random
+import statistics
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
 from jobtrail.operators import models
+from jobtrail.schema import PROFILE_SCHEMA
 from jobtrail.sources.tables import read_profiles
 
 
@@ -25,15 +29,34 @@ def test_salary_model_beats_the_mean(spark, sf001):
     assert rmse <= 0.8 * base
 
 
+def chance_ended_ranks_higher(rows):
+    """Area under the ROC curve over all rows: how often a job that ended is given the higher
+    probability of the two, when compared with one that didn't."""
+    ended, lasted = [sorted(r.probability for r in rows if r.ended == e) for e in (1.0, 0.0)]
+    wins = sum(bisect_left(lasted, p) + bisect_right(lasted, p) for p in ended) / 2
+    return wins / (len(ended) * len(lasted))
+
+
 def test_job_end_model_ranks_better_than_chance(spark, sf001):
-    rows = models.job_end_model(read_profiles(spark, sf001)).select("ended", "probability").collect()
-    pos = [r.probability for r in rows if r.ended == 1.0]
-    neg = [r.probability for r in rows if r.ended == 0.0]
-    assert pos and neg
-    # Area under the ROC curve by pairwise comparison of a sample.
-    pos, neg = pos[:400], neg[:400]
-    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-    assert wins / (len(pos) * len(neg)) > 0.55
+    assert chance_ended_ranks_higher(models.job_end_model(read_profiles(spark, sf001)).collect()) > 0.55
+
+
+def test_job_end_model_learns_a_known_effect(spark):
+    # Made-up jobs: temps leave within a year, however the title is spelled; one in eight is an exception.
+    rng = random.Random(5)
+    rows = []
+    for i in range(1500):
+        short = rng.random() < 0.5
+        title = rng.choice([" Temp", "temp", "TEMP "] if short else ["Clerk", "clerk  "]) if i % 9 else f"odd {i}"
+        leaves = short != (rng.random() < 0.125)
+        start = rng.choice(["2014-05-01", "2015-02-01", "2016-03-01"])
+        end = start.replace("201", "202") if not leaves else start[:5] + "12-01"
+        rows.append((f"p{i}", ("F", [(start, "L", 50_000, title, end)], "L")))
+    rows.append(("last", ("F", [("2019-01-01", "L", 1, "x", None)], "L")))
+    got = models.job_end_model(spark.createDataFrame(rows, PROFILE_SCHEMA)).collect()
+    assert chance_ended_ranks_higher(got) > 0.75
+    mean = lambda word: statistics.mean(r.probability for r in got if r.title.strip().lower() == word)
+    assert mean("temp") > 0.75 and mean("clerk") < 0.25
 
 
 def test_title_clusters_cover_every_title(spark, sf0001):
@@ -55,8 +78,6 @@ def _titles(profiles):
 
 def test_similar_profiles_links(spark):
     # Made-up careers: one title apart, the very same, a single shared title, unrelated.
-    from jobtrail.schema import PROFILE_SCHEMA
-
     careers = {"a1": "pqrst", "a2": "pqrsu", "a3": "pqrst", "a4": "pqrs", "b1": "x", "b2": "xx", "c1": "xyz", "c2": "xy", "d": ""}
     rows = [(i, ("F", [("2015-01-01", "L", 1, t, None) for t in c], "L")) for i, c in careers.items()]
     df = spark.createDataFrame([*rows, ("e", None)], PROFILE_SCHEMA)
