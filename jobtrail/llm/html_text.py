@@ -47,7 +47,9 @@ class _Box:
         self.tag = tag
         self.parts: list[str] = []
         self.rows: list[list[str]] = []
-        self.gap, self.space, self.number = 0, False, 0
+        self.gap, self.space = 0, False
+        self.across, self.down = 1, 1  # columns and rows that a cell takes
+        self.taken: dict[int, int] = {}  # by column of a table: the last row that a cell from above reaches
 
     def text(self, data: str, as_is: bool = False) -> None:
         words = data if as_is else " ".join(data.split())
@@ -121,10 +123,12 @@ class _Page(HTMLParser):
             self.lists.append([tag == "ol", int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1])
         if tag == "tr" and self.boxes[-1].tag == "table":
             self.boxes[-1].rows.append([])
+        if tag in ("thead", "tbody", "tfoot"):
+            self.boxes[-1].taken.clear()
         if tag in BOXES:
             self.boxes.append(_Box(tag))
-            span = given.get("colspan") or ""
-            self.boxes[-1].number = min(int(span), 1000) if re.fullmatch(r"\d{1,9}", span) else 1
+            self.boxes[-1].across = min(_span(given.get("colspan")) or 1, 1000)
+            self.boxes[-1].down = _span(given.get("rowspan")) or 65_534  # 0: all rows that follow
 
     def handle_endtag(self, tag):
         if tag == "br":
@@ -166,7 +170,12 @@ class _Page(HTMLParser):
         elif tag in ("td", "th") and outer.tag == "table":
             if not outer.rows:
                 outer.rows.append([])
-            outer.rows[-1] += [text, *[""] * (box.number - 1)]
+            row, number = outer.rows[-1], len(outer.rows) - 1
+            while outer.taken.get(len(row), -1) >= number:
+                row.append("")
+            if box.down > 1:
+                outer.taken |= dict.fromkeys(range(len(row), len(row) + box.across), number + box.down - 1)
+            row += [text, *[""] * (box.across - 1)]
             return
         elif tag == "table":
             text = "\n".join(filter(None, [text, _table(box.rows)]))
@@ -176,6 +185,10 @@ class _Page(HTMLParser):
             outer.line(1)
 
 
+def _span(value: str | None) -> int:
+    return int(value) if re.fullmatch(r"\d{1,9}", value or "") else 1
+
+
 def _table(rows: list[list[str]]) -> str:
     """Rows with their cells side by side, every column as wide as its widest cell (of up to
     ``WIDEST`` characters; longer ones stick out)."""

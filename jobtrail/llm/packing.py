@@ -18,8 +18,8 @@ from jobtrail.llm.common import replace_columns, staged
 
 #: How byte-level vocabularies cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space amid white space: only there may a token reach across a space.
-AMID_BLANKS = re.compile(r"\s \s")
+#: A space amid white space: only there may a token of plain text reach across a space.
+AMID_BLANKS = r"\s \s"
 
 
 class _Encoder:
@@ -30,13 +30,15 @@ class _Encoder:
     encoded once and remembered, up to ``most`` of them.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, special_is_text: bool = False, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_is_text
+        special = [] if special_is_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.undivided = re.compile("|".join([AMID_BLANKS, *map(re.escape, special)]))
         before = self.tokenizer.pre_tokenizer
         self.by_part = (
             self.tokenizer.normalizer is None and isinstance(before, ByteLevel) and not before.add_prefix_space
@@ -83,7 +85,7 @@ class _Encoder:
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_part or AMID_BLANKS.search(text):
+        if not self.by_part or self.undivided.search(text):
             return self._encode([text])[0]
         first, *parts = text.split(" ")
         known = self.known
@@ -99,18 +101,21 @@ class _Encoder:
         return b"".join([*(self._encode([first]) if first else []), *ids])
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024, special_is_text: bool = False
+) -> DataFrame:
     """Token ids of every document followed by ``end_id``, cut where they exceed ``capacity``.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before
     it), ``length`` and ``ids`` (little-endian unsigned 32-bit). In a longer document all
     pieces but the first are full. Null text counts as empty: one piece holding
     ``end_id``. Repeated rows give repeated pieces. The tokenizer file must be readable
-    by every executor; strings of special tokens in a text are ordinary text.
+    by every executor. Strings of special tokens in a text become those tokens, or ordinary
+    text if ``special_is_text`` is set.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = _Encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encode, end = _Encoder(tokenizer_path, special_is_text), np.array([end_id], "<u4").tobytes()
         for rows in batches:
             for at in range(0, len(rows), 500):
                 out = []

@@ -213,9 +213,19 @@ def _grouped_versions(docs: DataFrame, shingle: int, max_distance: int) -> DataF
 
 def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` without the documents that have a near duplicate of smaller ``doc_id`` in
-    their group, so one document of each group stays. Rows without ``doc_id`` stay too, and
-    so does another text under the ``doc_id`` of one that goes."""
+    their group, so one document of each group stays. Of rows with the same ``doc_id`` and text
+    one stays. Rows without ``doc_id`` stay, and so does another text under the ``doc_id`` of
+    one that goes."""
     groups = _grouped_versions(docs.select("doc_id", "text"), shingle, max_distance)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("later_id"), F.col("version").alias("later_version"))
-    same = (docs["doc_id"] == later["later_id"]) & (F.xxhash64(docs["text"]) == later["later_version"])
-    return docs.join(later, same, "left_anti")
+    counted = groups.groupBy("doc_id", "version", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    later = F.col("doc_id") != F.col("component_id")
+    # Few rows, as a rule: what goes, and what is there more than once.
+    marked = staged(
+        counted.where(later | (F.col("n") > 1)).select(
+            F.col("doc_id").alias("marked_id"), F.col("version").alias("marked_version"), later.alias("later")
+        ),
+        "later-or-repeated",
+    )
+    same = (docs["doc_id"] == F.col("marked_id")) & (F.xxhash64(docs["text"]) == F.col("marked_version"))
+    repeated = docs.join(marked.where(~F.col("later")), same, "left_semi")
+    return docs.join(marked, same, "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -105,7 +105,7 @@ def test_near_duplicate_groups(spark):
     assert got == [(2, 2), (2, 2), (3, 3), (4, 3), (5, 5), (8, 5), (9, 5)]
     kept = simhash.one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 2, 3, 5]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 5]
     assert simhash.near_duplicate_groups(docs_of(spark, [])).count() == 0
 
 
@@ -128,7 +128,6 @@ def test_pieces_are_the_tokenizers_ids(spark, tokenizer_path):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_path)
-    plain.encode_special_tokens = True
     texts = [
         None, "", " ", "a", " lead", "tail ", "a  b", "a   b", "x \n y", "x\n \ny", "it's we'll 'tis", "tab\t next",
         "né à l'été 12345 %%% <|endoftext|> end", "a  b", "word " * 3000, "\n\n", "a \nb", "a\n b", "日本語 テキスト",

@@ -16,6 +16,8 @@ PAGES = {
     "<p>See <svg><title>no</title><defs><text>no</text></defs><path d='M0'/><text>Oil</text><text>Gas</text></svg> here": "See\nOil\nGas\nhere",
     "<ul><li>a<li>b<ol start=9><li>x<li>y</ol></ul>end": "- a\n- b\n\n  9. x\n  10. y\n\nend",
     "<table><tr><th>Name<th>Age<tr><td>Jo<td>7<tr><td colspan=2>long cell</table>": "Name      | Age\nJo        | 7\nlong cell |",
+    "<table><tr><td rowspan=2>a<td>b<td rowspan=0>c<tr><td>d<td>e<tr><td>f</table>": "a | b | c\n  | d |   | e\nf",
+    "<table><tbody><tr><td rowspan=9 colspan=2>a<td>b<tr><td>c<tbody><tr><td>d</table>": "a |  | b\n  |  | c\nd",
     "<table><tr><td><p>a<p>b</td><td>c</td></tr></table>": "a | c\n  |\nb |",
     "<div hidden>no</div><p style='display: none'>no</p>yes<template>no</template>": "yes",
     "<pre>a\n  b</pre>c": "a\n  b\n\nc",
