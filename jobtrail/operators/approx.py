@@ -6,7 +6,7 @@ that holds a large share of the rows costs one sketch per task, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.operators.history import flatten_job_history
@@ -60,24 +60,25 @@ def approx_top_titles(profiles: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+#: More would only matter for towns with over a million million jobs.
+KEY_RANGES = 1 << 22
+
+
 def _unit_hash(seed: int, *cols) -> F.Column:
     """A deterministic value in [0, 1) from ``seed`` and the columns."""
     h = F.xxhash64(F.lit(seed), *cols)
     return (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
 
 
-def sample_jobs_by_location(
-    profiles: DataFrame, fraction: float = 0.01, seed: int = 7, accuracy: int = 100000
-) -> DataFrame:
+def sample_jobs_by_location(profiles: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A stratified sample of about ``fraction`` of the distinct jobs of every location:
     ``id, title, location, salary, fromDate, toDate``.
 
     Each distinct job (id plus its fields; repeats within a history are one job) gets a
-    pseudo-random key from ``seed``. Per location, the cut-off is the ``fraction``
-    quantile of the keys (a mergeable quantile summary, so a town with a third of all
-    jobs is summarised map-side), and the jobs at or below it are kept. Sample sizes
-    therefore track n * fraction closely in every location, and the same seed on the
-    same input gives the same rows. No window or sort over a whole location is needed.
+    pseudo-random key from ``seed``. Keys are counted in ``KEY_RANGES`` equal ranges per
+    location, and jobs are kept up to the range where ``fraction`` of them is reached. The
+    counts are exact, so a sample misses its size by less than the jobs of one range, and the
+    same seed on the same input gives the same rows. Only counts are ordered, never jobs.
     """
     cols = ["title", "location", "salary", "fromDate", "toDate"]
     jobs = profiles.select(
@@ -92,8 +93,11 @@ def sample_jobs_by_location(
         ).alias("j"),
     ).select("id", *[F.col(f"j.{c}").alias(c) for c in cols])
     keyed = jobs.withColumn("_u", _unit_hash(seed, "id", *cols))
-    cut = keyed.groupBy(F.col("location").alias("_loc")).agg(
-        F.percentile_approx("_u", fraction, accuracy).alias("_cut")
-    )
+    keyed = keyed.withColumn("_u", F.floor(F.col("_u") * KEY_RANGES))
+    counts = keyed.groupBy(F.col("location").alias("_loc"), "_u").agg(F.count(F.lit(1)).alias("_n"))
+    town = Window.partitionBy("_loc")
+    before = F.sum("_n").over(town.orderBy("_u")) - F.col("_n")
+    counts = counts.select("_loc", "_u", before.alias("_before"), F.sum("_n").over(town).alias("_all"))
+    cut = counts.where(F.col("_before") < F.col("_all") * fraction).groupBy("_loc").agg(F.max("_u").alias("_cut"))
     joined = keyed.join(cut, keyed["location"].eqNullSafe(cut["_loc"]))
     return joined.where(F.col("_u") <= F.col("_cut")).select("id", *cols)

@@ -81,6 +81,19 @@ def is_blank(value: Column) -> Column:
     return F.coalesce(value.rlike(r"^\s*$"), F.lit(True))
 
 
+def _parsed(lines: DataFrame) -> Column:
+    """The JSON value of each line, null if the line is not exactly one. Reading lines in which a key
+    is repeated takes a setting of the session."""
+    lines.sparkSession.conf.set(REPEATED_KEYS, "true")
+    text = F.regexp_replace(F.col("value"), "^" + BOM, "")
+    # The parser stops at the end of the first value. Text that goes on after it cannot be
+    # both an element of an array and a field of an object.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))
+    ).isNotNull()
+    return F.when(whole, F.try_parse_json(text))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse every line: the input columns plus ``blank`` (bool), ``reason`` (null for a
     good or blank line), ``id`` and ``profile`` under the declared layout.
@@ -89,14 +102,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     that is not an object gives a null ``profile``. All of it is narrow: one pass of
     JVM expressions per line, no shuffle.
     """
-    lines.sparkSession.conf.set(REPEATED_KEYS, "true")
     text = F.regexp_replace(F.col("value"), "^" + BOM, "")
-    # The parser stops at the end of the first value. Text that goes on after it cannot be
-    # both an element of an array and a field of an object.
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
-        F.concat(F.lit('{"v":'), text, F.lit("}"))
-    ).isNotNull()
-    parsed = lines.withColumn("_v", F.when(whole, F.try_parse_json(text)))
+    parsed = lines.withColumn("_v", _parsed(lines))
     v = F.col("_v")
     is_obj = F.coalesce(_is_object(v), F.lit(False))
     raw_id = _field(v, "id")
@@ -202,9 +209,7 @@ def infer_profile_lines_schema(lines: DataFrame) -> DataFrame:
     ``schema`` (the merged layout of every object line, as DDL-like text), ``lines``
     (object lines seen). The merge is an aggregate of per-line layouts, combined
     map-side, so no line leaves its task."""
-    text = F.regexp_replace(F.col("value"), "^" + BOM, "")
-    v = F.try_parse_json(text)
-    objects = lines.select(v.alias("v")).where(_is_object(F.col("v")))
+    objects = lines.select(_parsed(lines).alias("v")).where(_is_object(F.col("v")))
     return objects.agg(
         F.schema_of_variant_agg("v").alias("schema"), F.count(F.lit(1)).alias("lines")
     )

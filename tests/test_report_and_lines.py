@@ -53,3 +53,14 @@ def test_inferred_layout_reads_every_object(spark, sf001):
     assert row.lines == objects
     for field in ("id", "profile", "jobHistory", "fromDate", "salary", "title", "toDate"):
         assert field in row.schema
+
+
+def test_layout_is_inferred_from_the_lines_that_are_one_object(spark):
+    # Made-up lines: a repeated key is allowed, text after the object is not.
+    texts = ['{"id": "a"}', '{"id": "a", "id": "b"}', '{"id": 1.5} more', '{"x": 1}{"y": 2}', "[]", ""]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, value string")
+    spark.conf.unset(L.REPEATED_KEYS)
+    first = L.infer_profile_lines_schema(lines).first()
+    L.classify_lines(lines).collect()
+    assert first == L.infer_profile_lines_schema(lines).first() and first.lines == 2
+    assert "id: STRING" in first.schema and "x" not in first.schema
