@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ from jobtrail.llm.common import ascii_lower, staged
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: Odd, so that the place of a letter within a hashed word can be undone modulo 2^64.
 PLACE = 0x9E3779B97F4A7C15
+#: Longer words have neighbourhoods too large to write down.
+LONGEST = 101
 
 
 def words_of(docs: DataFrame) -> DataFrame:
@@ -57,6 +60,8 @@ def near_words(words: DataFrame, symbols: int | None = None) -> DataFrame:
     each word meets those whose reduced form is in the neighbourhood of its own; the pairs
     that come of it are then compared letter by letter. More symbols make longer
     neighbourhoods and fewer false pairs: by default their number grows slowly with the words.
+    Words of over ``LONGEST`` letters, which are hardly words, are found by what one edit leaves
+    intact: their beginning or their end.
     """
     if symbols is None:
         symbols = max(2, math.ceil(words.count() ** 0.1))
@@ -70,9 +75,38 @@ def near_words(words: DataFrame, symbols: int | None = None) -> DataFrame:
         for batch in batches:
             yield pd.Series([neighbourhood(reduced(w, symbols), symbols).view(np.int64) for w in batch], dtype=object)
 
+    length = F.char_length("word")
+    long = _near_long_words(words.where(length >= LONGEST))
+    words = words.where(length <= LONGEST)
     around = words.select("word", "n", F.explode(keys_around("word")).alias("key"))
     vocabulary = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), key("word").alias("key"))
-    return around.join(vocabulary, "key").where(F.levenshtein("word", "near", 1) == 1).drop("key")
+    near = around.join(vocabulary, "key").where(F.levenshtein("word", "near", 1) == 1)
+    return near.drop("key").unionByName(long)
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    """Whether one inserted, deleted or replaced character makes ``one`` the ``other``."""
+    at = len(os.path.commonprefix([one, other]))
+    rests = (one[at + 1 :], other[at + 1 :]), (one[at:], other[at + 1 :]), (one[at + 1 :], other[at:])
+    return one != other and any(a == b for a, b in rests)
+
+
+def _near_long_words(words: DataFrame) -> DataFrame:
+    """``near_words`` for pairs of which one has over ``LONGEST`` letters and the other at least as many."""
+
+    @F.pandas_udf("boolean")
+    def near_enough(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([one_edit_apart(a, b) for a, b in zip(one, other)], dtype=bool)
+
+    kept, size = LONGEST // 2, F.char_length("word")
+    start, end = F.substring("word", 1, kept), F.substring("word", -kept, kept)
+    ends = F.explode(F.array(F.concat(F.lit("<"), start), F.concat(F.lit(">"), end))).alias("end")
+    known = words.select("word", "n", size.alias("size"), ends)
+    others = known.toDF("near", "near_n", "near_size", "end")
+    known = known.withColumn("near_size", F.explode(F.sequence(F.col("size") - 1, F.col("size") + 1)))
+    pairs = known.join(others, ["end", "near_size"]).where(F.greatest("size", "near_size") > LONGEST)
+    pairs = pairs.where(F.col("word") != F.col("near")).where(near_enough("word", "near"))
+    return pairs.select("word", "n", "near", "near_n").distinct()
 
 
 def _own_hash(letters: np.ndarray) -> int:

@@ -31,7 +31,9 @@ def plain(words, min_length, min_count, ratio):
 @pytest.mark.parametrize("letters,ratio", [("ab", 2), ("abcdefgé日\U0001f600", 5)])
 def test_all_pairs(spark, letters, ratio):
     rng = random.Random(len(letters))
-    words = [None, "", "x" * 50_000, "x" * 49_999, "x" * 49_999]
+    words = [None, "", "x" * 1_000_000, "x" * 999_999, "x" * 999_999]
+    for size in range(98, 105):  # around the length from which words are compared in another way
+        words += ["z" * size, "z" * 40 + "y" + "z" * (size - 41), "y" + "z" * (size - 2) + "y"]
     for _ in range(150):
         word = "".join(rng.choices(letters, k=rng.randint(1, 8)))
         at = rng.randrange(len(word))
