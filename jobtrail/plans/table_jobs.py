@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.schema import PROFILE_SCHEMA, QUARANTINE_SCHEMA
 from jobtrail.operators import (
+    anonymity,
     approx,
     career_paths,
     careers,
@@ -22,13 +23,14 @@ from jobtrail.operators import (
     metrics,
     models,
     next_titles,
+    pay_levels,
     quality,
     rankings,
     salaries,
     survival,
     title_spelling,
 )
-from jobtrail.plans import erasure, exports, ingest, report
+from jobtrail.plans import erasure, exports, ingest, layout, report
 from jobtrail.sources import lines as line_parsing
 from jobtrail.sources.tables import read_changes, read_lines, read_profiles
 from jobtrail.workspace import scratch_path
@@ -488,3 +490,23 @@ def frequent_career_paths(spark: SparkSession, base_dir: str) -> DataFrame:
 def misspelled_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rare titles within two edits of a much more common one."""
     return title_spelling.misspelled_titles(read_profiles(spark, base_dir))
+
+
+def anonymous_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all jobs as ranges that each stand for at least ten people; read back."""
+    path = scratch_path(spark, "anonymous_jobs")
+    anonymity.anonymous_profiles(read_profiles(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def jobs_by_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the flat jobs so that filters on title, town or start read few files; read back with
+    the file of each row."""
+    path = scratch_path(spark, "jobs_by_curve")
+    layout.write_jobs_by_curve(read_profiles(spark, base_dir), path)
+    return layout.read_with_file(spark, path)
+
+
+def pay_shift_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which the pay level of a title changed."""
+    return pay_levels.pay_shift_months(read_profiles(spark, base_dir))
