@@ -18,6 +18,7 @@ from jobtrail.operators import (
     change_effects,
     changes,
     cleaning,
+    communities,
     graphs,
     history,
     metrics,
@@ -510,3 +511,8 @@ def jobs_by_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def pay_shift_months(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months in which the pay level of a title changed."""
     return pay_levels.pay_shift_months(read_profiles(spark, base_dir))
+
+
+def title_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of titles with more moves inside than expected by chance."""
+    return communities.title_communities(read_profiles(spark, base_dir))
