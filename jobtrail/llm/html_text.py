@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -38,6 +39,9 @@ ENDS = {
 BOXES = frozenset(["li", "td", "th", "caption", "table"])
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 WIDEST = 60
+#: Elements below this depth become siblings, as in browsers; that keeps time in step with the length of a page.
+DEEPEST = 512
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 
 
 class _Box:
@@ -76,6 +80,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # tag, hidden with all that it holds
+        self.count = Counter()  # open elements by tag, so that the path is searched only for what it holds
         self.boxes = [_Box()]
         self.lists: list[list] = []
         self.pre = 0
@@ -89,7 +94,7 @@ class _Page(HTMLParser):
         if tag not in IN_HEAD:
             self._end_head()
         ends, within = ENDS.get(tag, ({"p"} if BREAKS.get(tag) and tag not in ("option", "tr", "text", "mtr") else (), BOXES))
-        if ends:
+        if any(self.count[t] for t in ends):
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][0] in within and self.open[at][0] not in ends:
                     break
@@ -99,7 +104,7 @@ class _Page(HTMLParser):
                         break
         given = dict(attrs)
         hidden = bool(self.open and self.open[-1][1]) or tag in NEVER_SHOWN and not (tag == "head" and "body" in [t for t, _ in self.open[:3]])
-        hidden = hidden or tag in NOT_DRAWN and any(t == "svg" for t, _ in self.open)
+        hidden = hidden or tag in NOT_DRAWN and self.count["svg"] > 0
         hidden = hidden or "hidden" in given or bool(HIDDEN.search(given.get("style") or ""))
         if tag in VOID:
             if not hidden and tag in ("br", "hr"):
@@ -107,10 +112,14 @@ class _Page(HTMLParser):
                 box.line(min(box.gap + 1, 2) if tag == "br" else 2)
             return
         if tag == "body":  # ends a head that was left open
-            self.open = [x for x in self.open if x[0] != "head"]
+            if self.count.pop("head", 0):
+                self.open = [x for x in self.open if x[0] != "head"]
             hidden = "hidden" in given or bool(HIDDEN.search(given.get("style") or ""))
         apart = tag in APART or tag == "tspan" and "x" in given or bool(self.open) and self.open[-1][0] in APART
+        if len(self.open) >= DEEPEST:
+            self._close(len(self.open) - 1)
         self.open.append((tag, hidden))
+        self.count[tag] += 1
         if hidden:
             return
         if tag == "math":
@@ -133,6 +142,8 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "br":
             self.handle_starttag("br", [])
+        if not self.count[tag]:
+            return None
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 return self._close(at)
@@ -149,6 +160,7 @@ class _Page(HTMLParser):
         """Close the open elements from number ``at`` on, innermost first."""
         while len(self.open) > at:
             tag, hidden = self.open.pop()
+            self.count[tag] -= 1
             if hidden:
                 continue
             self.pre -= tag == "pre"
@@ -207,8 +219,10 @@ def _table(rows: list[list[str]]) -> str:
 
 def visible_text(html: str | None) -> str:
     """The text a reader of the page sees, with its paragraphs, lists and tables."""
+    html = html or ""
+    last = UNFINISHED.search(html, html.rfind(">") + 1)
     page = _Page()
-    page.feed(html or "")
+    page.feed(html[: last.start()] if last else html)  # a tag that never ends is no text
     page.close()
     page._close(0)
     return page.boxes[0].shown()
@@ -224,7 +238,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Missing end tags are implied as browsers do. Scripts, styles and elements hidden by
     attribute or inline style are left out; formulas and the labels of drawings are text. Blocks stand on lines of their own, paragraphs
     a blank line apart; list items are marked and indented; table cells are aligned.
-    Null or empty pages have empty text. An input column ``text`` is replaced.
+    Time grows with the length of a page: elements more than 512 deep count as siblings.
+    Null or empty pages have empty text, repeated rows stay repeated. An input column ``text`` is replaced.
     """
     render = F.pandas_udf(_render, "string")
     rows = pages.select(F.struct("*").alias("row")).select(

@@ -24,17 +24,28 @@ def _letters() -> np.ndarray:
     return np.array([c if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint32)
 
 
-def ngram_features(text: str, longest: int = 3) -> np.ndarray:
-    """Hashed feature of every character n-gram of 1 to ``longest`` characters. Letters are
-    lower-cased; every other character counts as a space."""
-    chars = _letters()[np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")]
+def _hashed_ngrams(text: str, longest: int, starts: int) -> np.ndarray:
+    chars = _letters()[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
     code, out = np.zeros(len(chars), np.uint32), []
     for n in range(min(longest, len(chars))):
         code = code[: len(chars) - n] * np.uint32(1_000_003) + chars[n:] + np.uint32(1)
-        out.append((code * np.uint32(0x9E3779B1)) >> np.uint32(17))
+        out.append((code[:starts] * np.uint32(0x9E3779B1)) >> np.uint32(17))
     return np.concatenate(out) if out else np.zeros(0, np.uint32)
 
 
+def ngram_blocks(text: str, longest: int = 3, block: int = 1 << 20) -> Iterator[np.ndarray]:
+    """Hashed feature of every character n-gram of 1 to ``longest`` characters, by the block of the text in
+    which it starts. Letters are lower-cased; every other character counts as a space."""
+    text = text.lower()
+    for at in range(0, len(text), block):
+        yield _hashed_ngrams(text[at : at + block + longest - 1], longest, block)
+
+
+def ngram_features(text: str, longest: int = 3) -> np.ndarray:
+    """The features of ``ngram_blocks`` in one array."""
+    return _hashed_ngrams(text.lower(), longest, len(text) * 3)
+
+
 @dataclass
 class LanguageModel:
     """``weights`` has a row per feature (inverse document frequency included) and a column
@@ -47,8 +58,7 @@ class LanguageModel:
 
     def logits(self, text: str, block: int = 1 << 20) -> np.ndarray:
         total, n = np.zeros(len(self.labels)), 0
-        for at in range(0, len(text), block):
-            found = ngram_features(text[at : at + block])
+        for found in ngram_blocks(text, block=block):
             total += np.bincount(found, minlength=FEATURES) @ self.weights
             n += len(found)
         return total / max(n, 1) + self.bias
@@ -66,9 +76,7 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         found, n = np.zeros(FEATURES + 1, np.int64), 0
         for rows in batches:
             for text in rows["text"]:
-                seen = []
-                for at in range(0, len(text), 1 << 20):
-                    seen.append(np.unique(ngram_features(text[at : at + (1 << 20)])))
+                seen = [np.unique(found) for found in ngram_blocks(text)]
                 found[seen[0] if len(seen) == 1 else np.unique(np.concatenate(seen))] += 1
                 n += 1
         found[FEATURES] = n

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 
@@ -45,6 +46,31 @@ def test_all_words_survive_any_nesting():
         assert got == set(words), "".join(out)
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<table><tr><td>x ", "<div>x ", "<ul><li>x ", "<div></p>", "<svg><title>t</title>"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    """Deep and broken pages take a small multiple of what half of them takes."""
+
+    def seconds(times):
+        best = []
+        for _ in range(3):
+            start = time.process_time()
+            html_text.visible_text(piece * times)
+            best.append(time.process_time() - start)
+        return min(best)
+
+    assert seconds(8000) < 3 * seconds(4000) + 0.05
+
+
+def test_deep_pages_keep_their_words():
+    page = "<p>start" + "".join(f"<div><table><tr><td>w{i}" for i in range(600)) + "<div hidden><b>never</b></div>"
+    assert html_text.visible_text(page).split() == ["start", *[f"w{i}" for i in range(600)]]
+
+
+def test_a_tag_that_never_ends_is_no_text():
+    assert html_text.visible_text("<p>1 < 2 <a href='x") == "1 < 2"
+    assert html_text.visible_text("a <3") == "a <3"
+
+
 def test_table_of_pages(spark):
     rows = [(1, None, "u", "old"), (2, "<p>x</p>" * 20_000, "u", "old"), (None, "<div>" * 5000 + "deep", None, "old")]
     out = html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string, url string, text string"))

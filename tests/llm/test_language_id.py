@@ -42,6 +42,14 @@ def test_long_and_short_texts_have_the_same_features():
     assert len(language_id.ngram_features("")) == 0 and len(language_id.ngram_features("a")) == 1
 
 
+def test_blocks_hold_every_ngram_once():
+    text = "".join(random.Random(2).choices("abcDEF \u0130\u03a3\U0001F600", k=5000))
+    for block in (1, 2, 7, 5000, 6000):
+        blocks = np.concatenate(list(language_id.ngram_blocks(text, block=block)))
+        assert np.array_equal(np.sort(blocks), np.sort(language_id.ngram_features(text)))
+    assert not list(language_id.ngram_blocks(""))
+
+
 def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
     rows = [("the same words", "en")] * 300 + [(f"other words {i}", "en") for i in range(20)] + [("des mots", "fr")]
     stored, staged = {}, language_id.staged
