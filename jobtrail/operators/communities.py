@@ -44,7 +44,8 @@ def _weigh(edges: DataFrame, nodes: DataFrame, weight: float, number: int) -> _G
     # What a node adds to the modularity by being in a group, the node itself left out of the group.
     others = F.col("group_deg") - F.when(home, F.col("deg")).otherwise(F.lit(0))
     near = near.withColumn("worth", F.col("w") / weight - F.col("deg") * others / (2 * weight * weight))
-    takes = lambda g: F.pmod(F.xxhash64(F.lit(number), g), F.lit(2)) == 1
+    # As text, the number is no part of the generated code, which all rounds then share.
+    takes = lambda g: F.pmod(F.xxhash64(F.lit(str(number)), g), F.lit(2)) == 1
     option = F.struct("worth", F.col("group").alias("target"))
     alone = F.struct(F.lit(0.0).alias("worth"), F.concat(F.col("node"), F.lit(f"\0{number}")).alias("target"))
     best = near.groupBy("node", "deg", F.col("own").alias("group")).agg(
