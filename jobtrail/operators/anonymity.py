@@ -17,6 +17,8 @@ FIELDS = ["title", "location", "start", "salary"]
 SHIFT = "9223372036854775808"
 #: Jobs by which a large group chooses where to cut; only the balance of the two sides depends on it.
 SAMPLE = 500
+#: A large part is halved up to this many times in one pass.
+LEVELS = 6
 RANGES = [f"{side}{i}" for i in range(len(FIELDS)) for side in ("low", "high")]
 LOCAL_SCHEMA = ", ".join(f"{c} string" for c in RANGES) + ", people long, jobs long"
 
@@ -70,28 +72,44 @@ def _best_cuts(jobs: DataFrame, k: int) -> DataFrame:
     return cuts.groupBy("part").agg(F.min_by(F.struct("field", "at"), F.struct(off, "field")).alias("cut")).select("part", "cut.*")
 
 
+def _coded(jobs: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Per field the distinct keys in order; per job its people's number and its keys' places there, in order of people."""
+    person = pd.factorize(jobs["id"])[0]
+    order = np.argsort(person, kind="stable")
+    texts, codes = zip(*[np.unique(np.array(c, object), return_inverse=True) for c in zip(*jobs["keys"])])
+    return texts, person[order], np.stack(codes, axis=1)[order]
+
+
+def _halve(mine: np.ndarray, first: np.ndarray, k: int) -> tuple[int, int] | None:
+    """The field and the place of the key at which to halve jobs with ``k`` people on each side, if there is one.
+    ``first`` has the first job of each person."""
+    if len(first) < k:
+        return None
+    above = np.partition(np.minimum.reduceat(mine, first), k - 1, axis=0)[k - 1]
+    most = np.partition(np.maximum.reduceat(mine, first), len(first) - k, axis=0)[len(first) - k]
+    at = np.minimum(np.maximum(np.partition(mine, len(mine) // 2, axis=0)[len(mine) // 2], above + 1), most)
+    off = np.where(above < most, np.abs((mine < at).mean(axis=0) - 0.5), np.inf)
+    field = int(off.argmin())
+    return (field, at[field]) if off[field] < np.inf else None
+
+
+def _starts(who: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(who, prepend=-2))
+
+
 def _cut_up(k: int):
     """Cut one part, small enough for a task, until no cut is left."""
 
     def run(jobs: pd.DataFrame) -> pd.DataFrame:
-        person = pd.factorize(jobs["id"])[0]
-        order = np.argsort(person, kind="stable")
-        texts, codes = zip(*[np.unique(np.array(c, object), return_inverse=True) for c in zip(*jobs["keys"])])
-        person, codes = person[order], np.stack(codes, axis=1)[order]
+        texts, person, codes = _coded(jobs)
         out, todo = [], [np.arange(len(person))]
         while todo:
             rows = todo.pop()
-            mine, who = codes[rows], person[rows]
-            first = np.flatnonzero(np.diff(who, prepend=-2))  # jobs stay in order of people
+            mine, first = codes[rows], _starts(person[rows])
             if len(first) < k:
                 continue  # only a whole table can have so few
-            above = np.partition(np.minimum.reduceat(mine, first), k - 1, axis=0)[k - 1]
-            most = np.partition(np.maximum.reduceat(mine, first), len(first) - k, axis=0)[len(first) - k]
-            at = np.minimum(np.maximum(np.partition(mine, len(mine) // 2, axis=0)[len(mine) // 2], above + 1), most)
-            off = np.where(above < most, np.abs((mine < at).mean(axis=0) - 0.5), np.inf)
-            field = int(off.argmin())
-            if off[field] < np.inf:
-                left = mine[:, field] < at[field]
+            if cut := _halve(mine, first, k):
+                left = mine[:, cut[0]] < cut[1]
                 todo += [rows[left], rows[~left]]
                 continue
             ends = zip(texts, mine.min(axis=0), mine.max(axis=0))
@@ -101,6 +119,46 @@ def _cut_up(k: int):
     return run
 
 
+def _plan_cuts(k: int, task_jobs: int):
+    """Plan the cuts of one large part from some of its jobs, until a piece should fit a task."""
+
+    def run(drawn: pd.DataFrame) -> pd.DataFrame:
+        texts, person, codes = _coded(drawn)
+        each = drawn["n"].iloc[0] / len(drawn)  # jobs that a drawn one stands for
+        cuts, todo = [], [(np.arange(len(person)), 1)]
+        while todo:
+            rows, node = todo.pop()
+            if node >> LEVELS or node > 1 and len(rows) * each <= task_jobs / 2:
+                continue
+            if cut := _halve(codes[rows], _starts(person[rows]), k):
+                left = codes[rows, cut[0]] < cut[1]
+                cuts.append({"node": node, "field": cut[0], "at": texts[cut[0]][cut[1]]})
+                todo += [(rows[left], 2 * node), (rows[~left], 2 * node + 1)]
+        return pd.DataFrame([(drawn["part"].iloc[0], cuts)] if cuts else [], columns=["part", "cuts"])
+
+    return run
+
+
+def _many_cuts(jobs: DataFrame, sizes: DataFrame, k: int, task_jobs: int) -> DataFrame:
+    """Several cuts at once for each ``part`` of ``jobs`` with ``n`` in ``sizes``: ``part, cuts``. A cut splits a ``node``: the
+    part is node 1, the sides of node i are 2i and 2i + 1.
+
+    A cut that has k people on each side among some of the jobs has them among all, so jobs drawn at random
+    are enough to find cuts. Parts for which they show none have no row.
+    """
+    wanted = 10 * k * 2**LEVELS
+    drawn = jobs.join(F.broadcast(sizes), "part").where(F.rand(1) * F.col("n") < wanted)
+    return drawn.groupBy("part").applyInPandas(
+        _plan_cuts(k, task_jobs), "part string, cuts array<struct<node int, field int, at string>>"
+    )
+
+
+def _side() -> Column:
+    """The node in which a job ends after the ``cuts`` of its part. Cuts come after those of the nodes above them."""
+    below = lambda node, cut: node * 2 + (F.get("keys", cut["field"]) >= cut["at"]).cast("int")
+    return F.aggregate("cuts", F.lit(1), lambda node, cut: F.when(node == cut["node"], below(node, cut)).otherwise(node))
+
+
 def anonymous_profiles(profiles: DataFrame, k: int = 10, task_jobs: int = 50_000) -> DataFrame:
     """All jobs without ids and names, coarsened into ranges that each stand for at least ``k`` people:
     ``title_low, title_high, location_low, location_high, start_low, start_high, salary_low,
@@ -111,9 +169,9 @@ def anonymous_profiles(profiles: DataFrame, k: int = 10, task_jobs: int = 50_000
     are no date count as null; null sorts below all values, and a range that begins with it
     has a null ``_low``. Null elements are no jobs; fewer than ``k`` people with jobs give no rows.
 
-    Parts of more than ``task_jobs`` jobs are cut by joins and aggregations over all of them at once, one round per
-    halving; smaller ones are finished in a task each. A large part that allows no cut,
-    such as one common job, is summed up without gathering it.
+    Parts of more than ``task_jobs`` jobs are cut up to 64-fold in one pass over them; smaller ones are finished in a
+    task each. A large part for which a sample of its jobs shows no cut gets an exact search for one; if there
+    is none, as for one common job, the part is summed up without gathering it.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -122,15 +180,21 @@ def anonymous_profiles(profiles: DataFrame, k: int = 10, task_jobs: int = 50_000
     small, whole = [], []
     while True:
         sizes = stored(jobs.groupBy("part").agg(F.count(F.lit(1)).alias("n")), "part-sizes")
-        large = sizes.where(F.col("n") > task_jobs).select("part")
+        large = sizes.where(F.col("n") > task_jobs)
         small.append(jobs.join(large, "part", "left_anti"))
         if large.isEmpty():
             break
         jobs = jobs.join(large, "part", "left_semi")
-        cuts = stored(_best_cuts(jobs, k), "cuts")
-        whole.append(jobs.join(cuts, "part", "left_anti"))
-        side = F.when(F.get("keys", F.col("field")) < F.col("at"), "0").otherwise("1")
-        jobs = stored(jobs.join(cuts, "part").select("id", "keys", F.concat("part", side).alias("part")), "job-keys")
+        cuts = stored(_many_cuts(jobs, large, k, task_jobs), "cuts")
+        hard = stored(large.join(cuts, "part", "left_anti").select("part"), "hard-parts")
+        if not hard.isEmpty():
+            rest = jobs.join(hard, "part", "left_semi")
+            single = F.array(F.struct(F.lit(1).alias("node"), "field", "at")).alias("cuts")
+            exact = stored(_best_cuts(rest, k).select("part", single), "cuts")
+            whole.append(rest.join(exact, "part", "left_anti"))
+            cuts = cuts.unionByName(exact)
+        side = F.concat("part", F.lit("."), _side().cast("string"))
+        jobs = stored(jobs.join(F.broadcast(cuts), "part").select("id", "keys", side.alias("part")), "job-keys")
     found = reduce(DataFrame.unionAll, small).groupBy("part").applyInPandas(_cut_up(k), LOCAL_SCHEMA)
     if whole:
         ends = [f(F.col("keys")[i]).alias(f"{side}{i}") for i in range(len(FIELDS)) for side, f in (("low", F.min), ("high", F.max))]

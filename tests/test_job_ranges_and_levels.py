@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from jobtrail.operators import anonymity
 from jobtrail.operators.anonymity import FIELDS, anonymous_profiles
 from jobtrail.operators.history import flatten_job_history
 from jobtrail.operators.pay_levels import level_starts, pay_shift_months
@@ -72,6 +73,15 @@ def test_anonymous_ranges_with_one_very_common_job(spark):
         assert max(r.jobs for r in rows) >= 65
 
 
+def test_large_tables_are_cut_in_few_passes(spark, monkeypatch):
+    # Made-up people with one job each; 20 halvings in turn would each store all jobs once.
+    profiles = people(spark, [[("2018-01-01", "Town", i, "clerk")] for i in range(3000)])
+    passes, store = [], anonymity.stored
+    monkeypatch.setattr(anonymity, "stored", lambda df, name: passes.append(name) or store(df, name))
+    assert anonymous_profiles(profiles, 3, task_jobs=100).count() >= 500
+    assert passes.count("job-keys") <= 3
+
+
 def test_too_few_people_give_no_ranges(spark):
     profiles = people(spark, [[("2018-01-01", "Town", 1, "clerk")] * 30] * 2)
     assert anonymous_profiles(profiles, 3).count() == 0
