@@ -30,20 +30,20 @@ def job_events_from_changes(profiles: DataFrame, changes: DataFrame) -> DataFram
     Before their first change people have the jobs of ``profiles``. A null element of a history
     is a job of nulls.
     """
-    this = F.struct("changed_at", "change_id")
-    after = dedupe_profile_changes(changes).where(F.col("op") != "delete")
-    added = F.struct(this.alias("at"), F.lit(1).alias("n"))
-    removed = F.struct(F.col("next").alias("at"), F.lit(-1).alias("n"))
-    after = after.join(next_changes(changes).select("change_id", "next"), "change_id").select(
-        "id", F.explode(HISTORY).alias("job"), F.array(added, removed).alias("effects")
+    jobs = F.when(F.col("op") != "delete", F.col(HISTORY)).alias("jobs")
+    after = changes.select("change_id", "id", "changed_at", jobs).dropDuplicates(["change_id"])
+    replaced = after.select("change_id", "jobs").join(next_changes(changes).select("change_id", "next"), "change_id")
+    stored = profiles.select("id", F.col(HISTORY).alias("jobs")).join(_first_changes(changes), "id")
+    before = replaced.select("next", "jobs").unionByName(stored.select("next", "jobs")).where(F.col("next").isNotNull())
+    before = before.groupBy(F.col("next.change_id").alias("change_id")).agg(F.flatten(F.collect_list("jobs")).alias("old"))
+    # Whole histories meet by change; single jobs are then counted where they are, without another shuffle.
+    counted = lambda c, n: F.coalesce(F.transform(c, lambda j: F.struct(j.alias("job"), F.lit(n).alias("n"))), F.array())
+    both = after.join(before, "change_id", "left").select(
+        "change_id", "id", "changed_at", F.inline(F.concat(counted("jobs", 1), counted("old", -1)))
     )
-    before = profiles.join(_first_changes(changes), "id").select(
-        "id", F.explode(HISTORY).alias("job"), F.array(removed).alias("effects")
-    )
-    effects = after.unionByName(before).select("id", *[F.col("job")[f].alias(f) for f in JOB_FIELDS], F.inline("effects"))
     return (
-        effects.where(F.col("at").isNotNull())
-        .groupBy(F.col("at.change_id").alias("change_id"), "id", F.col("at.changed_at").alias("changed_at"), *JOB_FIELDS)
+        both.select("change_id", "id", "changed_at", *[F.col("job")[f].alias(f) for f in JOB_FIELDS], "n")
+        .groupBy("change_id", "id", "changed_at", *JOB_FIELDS)
         .agg(F.sum("n").alias("copies"))
         .where(F.col("copies") != 0)
     )
