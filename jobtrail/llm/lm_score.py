@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -111,15 +112,19 @@ def _rows(features: np.ndarray, rows: int) -> np.ndarray:
     return (1 + ((features * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(rows - 1)).astype(np.int64)
 
 
-def _softmax(weights: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
-    x = weights.take(rows[0], axis=0)
-    for r in rows[1:]:
-        x += weights.take(r, axis=0)
-    x += start
-    x -= x.max(axis=1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
-    return x
+def _softmax(weights: np.ndarray, rows: np.ndarray, start: np.ndarray, some: int = 512) -> np.ndarray:
+    """The chance of every branch, for ``some`` tokens at a time: their numbers stay in the processor's cache."""
+    out = np.empty((rows.shape[1], weights.shape[1]), weights.dtype)
+    for at in range(0, len(out), some):
+        x = out[at : at + some]
+        weights.take(rows[0, at : at + some], axis=0, out=x, mode="clip")
+        for r in rows[1:, at : at + some]:
+            x += weights.take(r, axis=0)
+        x += start[at : at + some] if start.ndim == 2 else start
+        x -= x.T.copy().max(axis=0)[:, None]  # much faster than along the short rows
+        np.exp(x, out=x)
+        x /= x.sum(axis=1, keepdims=True)
+    return out
 
 
 def _predictions(v: Vocabulary, weights: list[np.ndarray], ids: np.ndarray, where: np.ndarray) -> Iterator[tuple]:
@@ -157,7 +162,7 @@ def _encoded(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple[np.ndar
     find = vocabulary.place.get
     for i, text in enumerate(texts):
         words = (text or "").encode("utf-8", "replace").lower().split() + [END.encode()]
-        found = np.fromiter((find(w, other) for w in words), np.int64, len(words))
+        found = np.fromiter(map(find, words, repeat(other)), np.int64, len(words))
         rare.append((i, [words[j].decode() for j in np.flatnonzero(found == other)]))
         ids += [np.array([start, start]), found]
         owner.append((i, len(words)))
@@ -174,7 +179,8 @@ def _sums(rows: np.ndarray, miss: np.ndarray, few: int = 32) -> tuple[np.ndarray
     tokens it occurs for. Adds the n-th token of all rows at once, and what is over ``few``
     tokens row by row; ``np.add.reduceat`` takes several times as long."""
     flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
+    # Numbers of 16 bits are sorted digit by digit, several times as fast.
+    order = np.argsort(flat.astype(np.uint16) if flat.max(initial=0) < 1 << 16 else flat, kind="stable")
     flat, order = flat[order], order % len(miss)
     first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
     times = np.diff(np.append(first, len(flat)))

@@ -71,6 +71,15 @@ def test_chances_of_all_words_after_the_same_two_sum_to_one():
     assert math.isclose((10**logs).sum(), 1, rel_tol=1e-4)
 
 
+def test_chances_do_not_depend_on_how_many_tokens_are_taken_at_once():
+    rng = np.random.default_rng(3)
+    weights = rng.normal(size=(40, 6)).astype(np.float32)
+    rows, start = rng.integers(0, 40, (3, 1100)), rng.normal(size=(1100, 6)).astype(np.float32)
+    for first in (start, start[0]):
+        x = np.exp(weights[rows].sum(axis=0) + first)
+        assert np.allclose(lm_score._softmax(weights, rows, first), x / x.sum(axis=1, keepdims=True), atol=1e-6)
+
+
 def test_sums_of_steps():
     rng = np.random.default_rng(5)
     rows, miss = rng.zipf(1.5, (3, 400)) % 50, rng.random((400, 4)).astype(np.float32)
