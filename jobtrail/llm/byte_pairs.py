@@ -7,7 +7,6 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +22,8 @@ from jobtrail.workspace import scratch_path
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters beyond these are letters in one version of Unicode and not in another.
 SETTLED = regex.compile(r"[\u0000-\u0557\u2000-\u2070]*")
+#: Texts that a Python worker turns into ids, or back, before it hands them on. Only these are held twice.
+AT_ONCE = 200
 
 
 class Vocabulary:
@@ -255,9 +256,8 @@ def encode(docs: DataFrame, vocabulary_path: str, rarity: int = 200_000) -> Data
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         to_ids = _worker_encoder(vocabulary_path, lexicon_name)
         for batch in batches:
-            texts = [text or "" for text in batch]
-            groups = (to_ids(texts[at : at + 100]) for at in range(0, len(texts), 100))
-            yield pd.Series(list(chain.from_iterable(groups)), dtype=object)
+            for at in range(0, len(batch), AT_ONCE):
+                yield pd.Series(to_ids([text or "" for text in batch.iloc[at : at + AT_ONCE]]), dtype=object)
 
     to_ids = F.pandas_udf(run, "binary")
     rows = docs.select(F.struct("*").alias("row")).select("row", to_ids("row.text").alias("new"))
@@ -276,7 +276,9 @@ def decode(ids: Column, vocabulary_path: str) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = _vocabulary(vocabulary_path).pieces
         for batch in batches:
-            rows = (None if b is None else join_pieces(pieces, np.frombuffer(b, "<u4").tolist()) for b in batch)
-            yield pd.Series(list(rows), dtype=object)
+            for at in range(0, len(batch), AT_ONCE):
+                some = batch.iloc[at : at + AT_ONCE]
+                rows = (None if b is None else join_pieces(pieces, np.frombuffer(b, "<u4").tolist()) for b in some)
+                yield pd.Series(list(rows), dtype=object)
 
     return F.pandas_udf(run, "string")(ids)

@@ -26,6 +26,7 @@ from jobtrail.llm import (
     token_counts,
     vector_search,
 )
+from jobtrail.llm.common import staged
 from jobtrail.sources.tables import read_table
 
 #: Id that ends a document in the packed sequences.
@@ -154,7 +155,9 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All ``documents`` encoded with a byte-level BPE vocabulary and decoded again: per document the
     number of ids, their SHA-256 and that of the decoded text."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    out = byte_pairs.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    encoded = byte_pairs.encode(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    # Encoded and decoded one after the other, a task needs one Python worker, not two that both remember words.
+    out = staged(encoded.select("doc_id", "ids"), "document-ids", "zstd")
     return out.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -1,5 +1,6 @@
 """Encoding and decoding against the tokenizers library."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from jobtrail.llm import byte_pairs
+from jobtrail.llm.jobs import encoded_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
@@ -51,6 +53,20 @@ def test_table_of_texts(spark, reference):
         assert r.decoded == reference.decode(ids, skip_special_tokens=False) == (r.text or "")
 
 
+def test_documents_are_encoded_before_any_is_decoded(spark, reference, tmp_path):
+    texts = [*TEXTS, *[f"{i} made-up words" for i in range(byte_pairs.AT_ONCE * 2)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    out = encoded_documents(spark, str(tmp_path))
+    # One Python step at a time: workers that encode and workers that decode would need twice the memory.
+    assert out._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    for row in out.collect():
+        ids = ids_of(reference, texts[row.doc_id])
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(np.array(ids, "<u4").tobytes()))
+        assert row.decoded_sha256 == digest((texts[row.doc_id] or "").encode())
+
+
 def test_empty_table(spark):
     out = byte_pairs.encode(spark.createDataFrame([], "text string"), PATH)
     assert out.columns == ["text", "ids"] and out.collect() == []
