@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.operators.graphs import _title_moves
@@ -18,24 +16,9 @@ LEFT_BY_ALL = 1e-4
 LEFT_FOR_LATER = 2e-3
 
 
-class _Grouping(NamedTuple):
-    """``nodes`` has a row per node: ``node, deg, group, gain, target`` (its best move) and ``now_gain,
-    now_target`` (its best move among those allowed in this round)."""
-
-    nodes: DataFrame
-    score: float
-    most: float  # the largest gain
-    total: float  # all gains
-    now: float  # all gains allowed in this round
-
-
-def _weigh(edges: DataFrame, nodes: DataFrame, weight: float, number: int) -> _Grouping:
-    """The modularity of the grouping ``node, deg, group`` and the best move of every node.
-
-    In every round, half of the groups only give nodes away and the others only take them, by the hash of their
-    names, so that two nodes don't just swap places.
-    """
-    sums = stored(nodes.groupBy("group").agg(F.sum("deg").alias("group_deg")), "group-sums")
+def _best_moves(edges: DataFrame, nodes: DataFrame, weight: float, number: str) -> DataFrame:
+    """The best move of every node of the grouping ``node, deg, group``: its ``target`` and ``gain`` in modularity."""
+    sums = nodes.groupBy("group").agg(F.sum("deg").alias("group_deg"))
     near = edges.join(nodes.select(F.col("node").alias("dst"), "group"), "dst").select(F.col("src").alias("node"), "group", "w")
     near = near.unionByName(nodes.select("node", "group", F.lit(0).cast("long").alias("w")))
     near = near.groupBy("node", "group").agg(F.sum("w").alias("w")).join(sums, "group")
@@ -43,63 +26,56 @@ def _weigh(edges: DataFrame, nodes: DataFrame, weight: float, number: int) -> _G
     home = F.col("group") == F.col("own")
     # What a node adds to the modularity by being in a group, the node itself left out of the group.
     others = F.col("group_deg") - F.when(home, F.col("deg")).otherwise(F.lit(0))
-    near = near.withColumn("worth", F.col("w") / weight - F.col("deg") * others / (2 * weight * weight))
-    # As text, the number is no part of the generated code, which all rounds then share.
-    takes = lambda g: F.pmod(F.xxhash64(F.lit(str(number)), g), F.lit(2)) == 1
-    option = F.struct("worth", F.col("group").alias("target"))
-    alone = F.struct(F.lit(0.0).alias("worth"), F.concat(F.col("node"), F.lit(f"\0{number}")).alias("target"))
+    near = near.withColumn("worth", F.col("w") / weight - F.col("deg") / weight * others / (2 * weight))
+    alone = F.struct(F.lit(0.0).alias("worth"), F.xxhash64("node", F.lit(number)).alias("target"))
     best = near.groupBy("node", "deg", F.col("own").alias("group")).agg(
         F.max(F.when(home, F.col("worth"))).alias("stays"),
-        F.max(F.when(home, F.col("w") / (2 * weight) - F.col("deg") * F.col("group_deg") / (4 * weight * weight))).alias("part"),
-        F.max(F.when(~home, option)).alias("best"),
-        F.max(F.when(~home & takes(F.col("group")) & ~takes(F.col("own")), option)).alias("now"),
-    )
-    best = best.withColumns({"best": F.greatest("best", alone), "now": F.when(~takes(F.col("group")), F.greatest("now", alone))})
-    best = best.select(
-        "node", "deg", "group", "part",
-        (F.col("best.worth") - F.col("stays")).alias("gain"), F.col("best.target").alias("target"),
-        (F.col("now.worth") - F.col("stays")).alias("now_gain"), F.col("now.target").alias("now_target"),
+        F.max(F.when(~home, F.struct("worth", F.col("group").alias("target")))).alias("best"),
     )
-    best = stored(best, "best-moves")
-    above = lambda c: F.coalesce(F.sum(F.when(F.col(c) > 0, F.col(c))), F.lit(0.0))
-    return _Grouping(best, *best.agg(F.sum("part"), F.max("gain"), above("gain"), above("now_gain")).first())
-
+    best = best.withColumn("best", F.greatest("best", alone))
+    return best.select("node", "deg", "group", "best.target", (F.col("best.worth") - F.col("stays")).alias("gain"))
 
-def _moved(nodes: DataFrame, moves: Column, target: str) -> DataFrame:
-    return nodes.select("node", "deg", F.when(moves, F.col(target)).otherwise(F.col("group")).alias("group"))
 
+def _moved(edges: DataFrame, moves: DataFrame, weight: float, number: str) -> DataFrame:
+    """The grouping after all moves that still gain when those with an earlier turn are made too.
 
-def _apart(nodes: DataFrame) -> DataFrame:
-    """Only moves that are the best one for both groups they touch. These don't affect each other, so
-    the modularity rises by the sum of their gains."""
-    move = F.struct("gain", "node").alias("move")
-    moves = nodes.where(F.col("gain") > LEFT_BY_ONE / 1000)
-    touched = moves.select("group", move).unionByName(moves.select(F.col("target").alias("group"), move))
-    best = touched.groupBy("group").agg(F.max("move").alias("move")).groupBy("move.node").agg(F.count(F.lit(1)).alias("wins"))
-    return _moved(nodes.join(best, "node", "left"), F.coalesce(F.col("wins") == 2, F.lit(False)), "target")
+    Every node that leaves the same group or joins the same one lowers the gain by the product of both
+    degrees, and every neighbour that leaves the group a node joins, or joins the one it leaves, by the
+    weight between them. So the modularity rises in every round, by the first move at least. Large gains
+    tend to have early turns, with some luck, so that the same moves don't stand in each other's way again.
+    """
+    luck = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(1000)) / 1000 + 0.1
+    ready = moves.where(F.col("gain") > LEFT_BY_ONE / 1000).withColumn("turn", F.struct((F.col("gain") * luck).alias("by"), "node"))
+    one = ready.select(F.col("node").alias("src"), "group", "target", "turn")
+    two = ready.select(F.col("node").alias("dst"), F.col("group").alias("left"), F.col("target").alias("joined"), F.col("turn").alias("earlier"))
+    crossed = (F.col("target") == F.col("left")).cast("long") + (F.col("joined") == F.col("group")).cast("long")
+    crossing = edges.join(one, "src").join(two, "dst").where((F.col("earlier") > F.col("turn")) & (crossed > 0))
+    crossing = crossing.groupBy(F.col("src").alias("node")).agg(F.sum(F.col("w") * crossed).alias("crossed"))
+    earlier = lambda c: Window.partitionBy(c).orderBy(F.desc("turn")).rowsBetween(Window.unboundedPreceding, -1)
+    beside = lambda c: F.coalesce(F.sum("deg").over(earlier(c)), F.lit(0))
+    ready = ready.withColumn("beside", beside("target") + beside("group")).join(crossing, "node", "left")
+    lost = F.coalesce("crossed", F.lit(0)) / weight + F.col("deg") / weight * F.col("beside") / (2 * weight)
+    going = ready.where(F.col("gain") > lost).select("node", F.col("target").alias("to"))
+    return moves.join(going, "node", "left").select("node", "deg", F.coalesce("to", "group").alias("group"))
 
 
 def _settle(edges: DataFrame, nodes: DataFrame, weight: float, last: bool = False) -> tuple[DataFrame, bool]:
     """Move nodes between groups until little is left to gain, and in the ``last`` pass until no move is worth
-    it; also tells whether any node moved. The modularity rises in every round."""
-    number, moved = 0, False
-    now = _weigh(edges, nodes, weight, number)
-    while now.total > LEFT_FOR_LATER or last and (now.most > LEFT_BY_ONE or now.total > LEFT_BY_ALL):
-        number += 1
-        following = None
-        if now.now > now.total / 4:
-            following = _weigh(edges, _moved(now.nodes, F.coalesce(F.col("now_gain") > 0, F.lit(False)), "now_target"), weight, number)
-        if following is None or following.score < now.score + now.now / 10:
-            # Too many nodes went for the same groups.
-            following = _weigh(edges, _apart(now.nodes), weight, number)
-        if following.score <= now.score:
-            break  # what is left is rounding
-        now, moved = following, True
-    return now.nodes.select("node", "deg", "group"), moved
+    it; also tells whether any node moved."""
+    above = F.coalesce(F.sum(F.when(F.col("gain") > 0, F.col("gain"))), F.lit(0.0))
+    rounds = 0
+    while True:
+        number = str(rounds)  # as text, it is no part of the generated code, which all rounds then share
+        moves = stored(_best_moves(edges, nodes, weight, number), "best-moves")
+        most, total = moves.agg(F.max("gain"), above).first()
+        if total <= LEFT_FOR_LATER and not (last and (most > LEFT_BY_ONE or total > LEFT_BY_ALL)):
+            return nodes, rounds > 0
+        nodes = stored(_moved(edges, moves, weight, number), "nodes")
+        rounds += 1
 
 
 def communities(edges: DataFrame) -> DataFrame:
-    """Groups of nodes with high modularity: ``node, group``.
+    """Groups of nodes with high modularity: ``node, group`` (a number).
 
     ``edges`` has ``src, dst, w`` (whole numbers) in both directions, without loops. Nodes move to the
     group that raises the modularity most; then whole groups do the same, as nodes of a smaller graph;
@@ -107,23 +83,27 @@ def communities(edges: DataFrame) -> DataFrame:
     many nodes moving at once).
     """
     weight = (edges.agg(F.sum("w")).first()[0] or 0) / 2
-    nodes = stored(edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("deg")), "nodes")
-    nodes = nodes.withColumn("group", F.col("node"))
+    names = edges.groupBy(F.col("src").alias("name")).agg(F.sum("w").alias("deg"))
+    names = stored(names.withColumn("node", F.monotonically_increasing_id()), "names")
+    nodes = names.select("node", "deg", F.col("node").alias("group"))
     if not weight:
-        return nodes.select("node", "group")
+        return names.select(F.col("name").alias("node"), F.col("node").alias("group"))
+    of = names.select("name", "node")
+    edges = edges.join(of.toDF("src", "a"), "src").join(of.toDF("dst", "b"), "dst")
+    edges = stored(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w"), "edges")
     nodes, _ = _settle(edges, nodes, weight)
     while True:
         of = nodes.select("node", "group")
         between = edges.join(of.toDF("src", "a"), "src").join(of.toDF("dst", "b"), "dst").where(F.col("a") != F.col("b"))
         between = stored(between.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("w").alias("w")), "group-edges")
-        groups = nodes.groupBy(F.col("group").alias("node")).agg(F.sum("deg").alias("deg"))
+        groups = stored(nodes.groupBy(F.col("group").alias("node")).agg(F.sum("deg").alias("deg")), "groups")
         groups, moved = _settle(between, groups.withColumn("group", F.col("node")), weight)
         if not moved:
             break
         groups = groups.select(F.col("node").alias("group"), F.col("group").alias("larger"))
         nodes = stored(nodes.join(groups, "group").select("node", "deg", F.col("larger").alias("group")), "nodes")
     nodes, _ = _settle(edges, nodes, weight, last=True)
-    return nodes.select("node", "group")
+    return names.select("node", "name").join(nodes, "node").select(F.col("name").alias("node"), "group")
 
 
 def title_communities(profiles: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Title communities: planted groups, no better single move, and no worse than joining pairs greedily."""
 
+import random
 from collections import Counter
 
+from jobtrail.operators import communities as module
 from jobtrail.operators.communities import communities, title_communities
 from jobtrail.operators.graphs import _title_moves
 from jobtrail.sources.tables import read_profiles
@@ -67,3 +69,16 @@ def test_planted_groups_are_found(spark):
         found.setdefault(r.group, set()).add(int(r.node) // 6)
     assert sorted(map(list, found.values())) == [[0], [1], [2], [3]]
     assert communities(edges.limit(0)).count() == 0
+
+
+def test_random_links_need_few_rounds(spark, monkeypatch):
+    """Made-up graph in which nearly every node has many groups to choose from, and all go for the same few."""
+    rng = random.Random(8)
+    links = [(int(300 * rng.random() ** 2), int(300 * rng.random() ** 2)) for _ in range(1500)]
+    links = [(f"{a:03}", f"{b:03}") for a, b in links if a != b]
+    edges = spark.createDataFrame([(*x, 1) for a, b in links for x in ((a, b), (b, a))], "src string, dst string, w long")
+    tables = []
+    monkeypatch.setattr(module, "stored", lambda df, name, keep=module.stored: tables.append(name) or keep(df, name))
+    found = {r.node: r.group for r in communities(edges.groupBy("src", "dst").sum("w").toDF("src", "dst", "w")).collect()}
+    check_quality(links, found)
+    assert tables.count("best-moves") <= 30
