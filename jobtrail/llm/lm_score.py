@@ -115,15 +115,25 @@ def _rows(features: np.ndarray, rows: int) -> np.ndarray:
 def _softmax(weights: np.ndarray, rows: np.ndarray, start: np.ndarray, some: int = 512) -> np.ndarray:
     """The chance of every branch, for ``some`` tokens at a time: their numbers stay in the processor's cache."""
     out = np.empty((rows.shape[1], weights.shape[1]), weights.dtype)
-    for at in range(0, len(out), some):
+    more, ones = np.empty((some, weights.shape[1]), weights.dtype), np.ones(weights.shape[1], weights.dtype)
+
+    def summed(at: int) -> np.ndarray:
         x = out[at : at + some]
         weights.take(rows[0, at : at + some], axis=0, out=x, mode="clip")
         for r in rows[1:, at : at + some]:
-            x += weights.take(r, axis=0)
+            x += weights.take(r, axis=0, out=more[: len(x)], mode="clip")
         x += start[at : at + some] if start.ndim == 2 else start
-        x -= x.T.copy().max(axis=0)[:, None]  # much faster than along the short rows
-        np.exp(x, out=x)
-        x /= x.sum(axis=1, keepdims=True)
+        return x
+
+    with np.errstate(over="ignore"):
+        for at in range(0, len(out), some):
+            x = summed(at)
+            total = np.exp(x, out=x) @ ones
+            if not (total.min() > 1e-15 and total.max() < 1e30):  # too small or large to be exact: start from the largest
+                x = summed(at)
+                x -= x.max(axis=1, keepdims=True)
+                total = np.exp(x, out=x) @ ones
+            x *= (1 / total)[:, None]
     return out
 
 
@@ -136,9 +146,10 @@ def _predictions(v: Vocabulary, weights: list[np.ndarray], ids: np.ndarray, wher
     for choices, branches in zip(v.choices, v.branches):
         of = np.flatnonzero(choices[words] >= 0)
         if len(of):
-            choice = choices[words[of]]
+            right = words[of]
+            choice = choices[right]
             rows = _rows(features[:, of] ^ (choice.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F), BRANCH_ROWS)
-            yield 1, of, rows, _softmax(weights[1], rows, v.usual[choice]), branches[words[of]]
+            yield 1, of, rows, _softmax(weights[1], rows, v.usual[choice]), branches[right]
 
 
 def _log_chances(v: Vocabulary, weights: list[np.ndarray], ids: np.ndarray, where: np.ndarray) -> np.ndarray:
@@ -149,9 +160,9 @@ def _log_chances(v: Vocabulary, weights: list[np.ndarray], ids: np.ndarray, wher
     return logs
 
 
-def _encoded(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
+def _encoded(texts: pd.Series, vocabulary: Vocabulary, spell: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
     """Texts in groups of some 50,000 tokens: word places with two starts before every text,
-    which of them are tokens, the text each belongs to, and the words of class 0."""
+    which of them are tokens, the text each belongs to, and the words of class 0 (if ``spell``)."""
     other, start = len(vocabulary.place), len(vocabulary.place) + 1
     ids, owner, rare, size = [], [], [], 0
 
@@ -163,7 +174,8 @@ def _encoded(texts: pd.Series, vocabulary: Vocabulary) -> Iterator[tuple[np.ndar
     for i, text in enumerate(texts):
         words = (text or "").encode("utf-8", "replace").lower().split() + [END.encode()]
         found = np.fromiter(map(find, words, repeat(other)), np.int64, len(words))
-        rare.append((i, [words[j].decode() for j in np.flatnonzero(found == other)]))
+        if spell:
+            rare.append((i, [words[j].decode() for j in np.flatnonzero(found == other).tolist()]))
         ids += [np.array([start, start]), found]
         owner.append((i, len(words)))
         size += len(words)
@@ -197,6 +209,18 @@ def _sums(rows: np.ndarray, miss: np.ndarray, few: int = 32) -> tuple[np.ndarray
     return flat[first], times, step
 
 
+def _descend(weights: np.ndarray, power: np.ndarray, row: np.ndarray, step: np.ndarray, rate: np.float32, some: int = 1024) -> None:
+    """One gradient step for distinct rows of ``weights``, smaller the more steps a weight has seen (``power``)."""
+    for at in range(0, len(row), some):
+        r, by = row[at : at + some], step[at : at + some]
+        now = power.take(r, axis=0)
+        now += by * by
+        power[r] = now
+        by *= rate
+        by /= np.sqrt(now, out=now)
+        weights[r] = np.subtract(weights.take(r, axis=0, out=now, mode="clip"), by, out=now)
+
+
 def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 16384) -> list[np.ndarray]:
     """Weights of the classes, and of the branches within them, from one pass over all training texts.
 
@@ -212,19 +236,14 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, rate: float, batch: int = 16
         weights = [np.zeros(s, np.float32) for s in shapes]
         power, used = [np.full(s, 1e-2, np.float32) for s in shapes], [np.zeros(s[0]) for s in shapes]
         for texts in batches:
-            for ids, tokens, _, _ in _encoded(texts["text"], v):
+            for ids, tokens, _, _ in _encoded(texts["text"], v, spell=False):
                 for at in range(0, len(tokens), batch):
                     for k, of, rows, miss, right in _predictions(v, weights, ids, tokens[at : at + batch]):
                         miss[np.arange(len(of)), right] -= 1
                         row, times, step = _sums(rows, miss)
                         if k == 0:
                             row, times, step = np.append(0, row), np.append(len(of), times), np.concatenate([miss.sum(axis=0)[None], step])
-                        now = power[k].take(row, axis=0)
-                        now += step * step
-                        power[k][row] = now
-                        step *= np.float32(rate)
-                        step /= np.sqrt(now, out=now)
-                        weights[k][row] = weights[k].take(row, axis=0) - step
+                        _descend(weights[k], power[k], row, step, np.float32(rate))
                         used[k][row] += times
         for k in (0, 1):
             share = (weights[k] * used[k][:, None]).astype(np.float32).reshape(PARTS, -1)

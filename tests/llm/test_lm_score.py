@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from jobtrail.llm import lm_score
 
@@ -80,6 +81,23 @@ def test_chances_do_not_depend_on_how_many_tokens_are_taken_at_once():
         assert np.allclose(lm_score._softmax(weights, rows, first), x / x.sum(axis=1, keepdims=True), atol=1e-6)
 
 
+def test_chances_are_exact_for_very_large_and_very_small_weights():
+    rng = np.random.default_rng(6)
+    rows, weights = rng.integers(0, 40, (3, 700)), rng.normal(size=(40, 6)).astype(np.float32)
+    for more in (0, 200, -200):
+        start = np.where(np.arange(700)[:, None] % 9 == 0, np.float32(more), np.float32(0)) + np.zeros(6, np.float32)
+        x = np.exp(weights[rows].sum(axis=0))
+        assert np.allclose(lm_score._softmax(weights, rows, start), x / x.sum(axis=1, keepdims=True), atol=1e-4)
+
+
+def test_words_are_spelled_out_only_where_they_are_looked_up():
+    words = lm_score.Vocabulary({b"a": 0}, np.array([3]), np.array([1]), 2, 5, 3)
+    texts = pd.Series(["a rare a", None])
+    (ids, at, owner, rare), = lm_score._encoded(texts, words)
+    (same, *_, none), = lm_score._encoded(texts, words, spell=False)
+    assert rare == [(0, ["rare", "\n"]), (1, ["\n"])] and none == [] and (same == ids).all()
+
+
 def test_sums_of_steps():
     rng = np.random.default_rng(5)
     rows, miss = rng.zipf(1.5, (3, 400)) % 50, rng.random((400, 4)).astype(np.float32)
