stream_profile_version_history: store a version's end beside its profile

Symptom: stream_profile_version_history shuffled more than ten times the size of its input.
Evidence: Over 0.05 GB it wrote 626 MB of shuffle data and read 644 MB. 221 MB of that were all stored profiles, moved only to join each with the row that says when it ends; three more joins looked for those ends.
Fix: The end that a change has when it arrives is stored in its own row. Separate ends are written only for earlier versions that a later batch closes, so reading the history joins profiles to that small table alone, and Spark shuffles them only once it has grown large. Histories stored before this change are still read correctly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 862 s, shuffle 6.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.92 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 789 -> 604 MB; at 6 GB of input CPU 3931 -> 3873 s, shuffle 38.92 -> 26.69 GB, spill 12.20 -> 11.16 GB, read 12.96 -> 17.62 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 2791 -> 1107 MB; with hot keys, at 1 GB of input CPU 895 -> 863 s, shuffle 6.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.92 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 789 -> 604 MB.

@@ -102,12 +102,12 @@ def profile_version_history(changes: DataFrame) -> DataFrame:
     marks the last change unless it is a delete.
     """
     successors = next_changes(changes).select("change_id", F.col("next.changed_at").alias("valid_to"))
-    return versions(dedupe_profile_changes(changes), successors)
+    return versions(dedupe_profile_changes(changes).join(successors, "change_id"))
 
 
-def versions(changes: DataFrame, successors: DataFrame) -> DataFrame:
-    """Distinct changes as versions, given when each one ends (``change_id, valid_to``)."""
-    return changes.join(successors, "change_id").select(
+def versions(changes: DataFrame) -> DataFrame:
+    """Distinct changes, each with its end in ``valid_to``, as versions."""
+    return changes.select(
         "id",
         "change_id",
         "op",
