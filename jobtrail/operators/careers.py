@@ -2,8 +2,8 @@
 
 A person's jobs are nested in one profile row, so per-person sequences (consecutive
 pairs, gaps, overlapping spans) are built inside the row with higher-order functions.
-Nothing is shuffled by person; only the final counts per title or location are
-aggregated, partially before the exchange.
+They need no shuffle; only the counts per title or location are aggregated, partially
+before the exchange, and moves are dealt by person where distinct people are counted.
 
 "Dated jobs" are a person's jobs whose start text is a date, ordered by start date,
 then title, location and salary (nulls first, text by code point).
@@ -36,15 +36,14 @@ def career_transitions(profiles: DataFrame) -> DataFrame:
     """How often people move from one title to the next: ``from_title, to_title, moves,
     people`` (distinct ids). Titles are exact text, null a value; a move to the same
     title counts."""
+    titles = [F.col("prev.title").alias("from_title"), F.col("next.title").alias("to_title")]
+    # Dealt by person, the moves of one career stay side by side and compress well; dealt by move, they scatter.
+    moves = consecutive_moves(profiles).select("id", *titles).repartition("id")
+    same = Window.partitionBy("id", "from_title", "to_title").orderBy("id")
     return (
-        consecutive_moves(profiles)
-        .select(
-            "id",
-            F.col("prev.title").alias("from_title"),
-            F.col("next.title").alias("to_title"),
-        )
+        moves.withColumn("first", F.col("id").isNotNull() & (F.row_number().over(same) == 1))
         .groupBy("from_title", "to_title")
-        .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("id").alias("people"))
+        .agg(F.count(F.lit(1)).alias("moves"), F.count_if("first").alias("people"))
     )
 
 
